@@ -1,0 +1,32 @@
+"""Reference SQL (DuckDB dialect) stating what several queries return.
+
+Each query's SQL is a chain of fragments from the ``sql`` folder beside this
+module: shared CTEs first, then the final SELECT. Tests run the chain on DuckDB
+over the same tables and compare it with the Spark result.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+_SAVINGS = ("accepted_pairs", "comparable_rows", "practice_decile", "practice_savings")
+
+CHAINS = {
+    "resolve_substitutions": ("accepted_pairs", "resolve_substitutions"),
+    "decile_benchmark": ("accepted_pairs", "comparable_rows", "practice_decile", "decile_benchmark"),
+    "row_decile_benchmark": ("accepted_pairs", "comparable_rows", "row_decile_benchmark"),
+    "savings_by_practice": _SAVINGS + ("savings_by_practice",),
+    "savings_by_ccg": _SAVINGS + ("savings_by_ccg",),
+    "savings_by_product": _SAVINGS + ("savings_by_product",),
+}
+
+
+def reference_sql(name: str) -> str:
+    """The full SQL statement for ``name``."""
+    return "\n".join((SQL_DIR / f"{part}.sql").read_text() for part in CHAINS[name])
+
+
+def names() -> list[str]:
+    return sorted(CHAINS)
