@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .functions.dates import DEFAULT_MONTH
+from .operators import catalogue as cat_ops
+from .operators import catalogue_queries as catq
 from .operators import filters, merge, opportunities as opp, savings as sv
 from .sources.tables import Tables, load_tables
 
@@ -140,3 +142,130 @@ def quantile_trim(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Practices' top-ten savings totals below their 95th percentile."""
     sums = opp.top_savings_sum(_practice_savings(spark, tables_dir), "practice", 10)
     return opp.quantile_trim(sums, "possible_savings", 0.95).select("entity", "possible_savings")
+
+
+# --------------------------------------------------------------- catalogue
+
+
+
+def _catalogue(spark, tables_dir):
+    return cat_ops.catalogue_from(load_tables(spark, tables_dir))
+
+
+def valid_brands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Supplier products eligible for the product table."""
+    return cat_ops.valid_brands(_catalogue(spark, tables_dir))
+
+
+def valid_generics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Generic products eligible for the product table."""
+    return cat_ops.valid_generics(_catalogue(spark, tables_dir))
+
+
+def all_packs_schedule_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cat_ops.all_packs_schedule_flag(_catalogue(spark, tables_dir))
+
+
+def branded_generics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cat_ops.branded_generics(_catalogue(spark, tables_dir))
+
+
+def any_pack_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cat_ops.any_pack_flags(_catalogue(spark, tables_dir))
+
+
+def resolve_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cat_ops.resolve_availability(_catalogue(spark, tables_dir))
+
+
+def controlled_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cat_ops.controlled_category(_catalogue(spark, tables_dir))
+
+
+def assorted_flavours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cat_ops.assorted_flavours(_catalogue(spark, tables_dir))
+
+
+def tariff_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cat_ops.tariff_category(_catalogue(spark, tables_dir))
+
+
+def broken_bulk_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cat_ops.broken_bulk_flag(_catalogue(spark, tables_dir))
+
+
+def imported_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cat_ops.imported_flag(_catalogue(spark, tables_dir))
+
+
+def non_bioequivalence_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cat_ops.non_bioequivalence_flag(_catalogue(spark, tables_dir))
+
+
+def special_container_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cat_ops.special_container_flag(_catalogue(spark, tables_dir))
+
+
+def product_amp_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cat_ops.product_amp_bridge(_catalogue(spark, tables_dir))
+
+
+def apply_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes for products; unmatched sheet rows come from ``unmatched_crosswalk``."""
+    return cat_ops.apply_crosswalk(_catalogue(spark, tables_dir))
+
+
+def unmatched_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cat_ops.unmatched_crosswalk(_catalogue(spark, tables_dir))
+
+
+def build_product_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cat_ops.build_product_table(_catalogue(spark, tables_dir))
+
+
+def product_flags_by_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catq.product_flags_by_code(_catalogue(spark, tables_dir))
+
+
+def special_container_packs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catq.special_container_packs(_catalogue(spark, tables_dir))
+
+
+def products_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catq.products_by_route(_catalogue(spark, tables_dir))
+
+
+def generic_pack_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catq.generic_pack_sizes(_catalogue(spark, tables_dir))
+
+
+def pack_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catq.pack_variants(_catalogue(spark, tables_dir))
+
+
+def non_bioequivalent_generics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catq.non_bioequivalent_generics(_catalogue(spark, tables_dir))
+
+
+def availability_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catq.availability_counts(_catalogue(spark, tables_dir))
+
+
+def pack_size_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catq.pack_size_counts(_catalogue(spark, tables_dir), "single")
+
+
+def pack_variant_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catq.pack_variant_counts(_catalogue(spark, tables_dir))
+
+
+def code_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catq.code_summary(_catalogue(spark, tables_dir))
+
+
+def mapped_code_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catq.mapped_code_count(_catalogue(spark, tables_dir))
+
+
+def first_product_per_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catq.first_product_per_code(_catalogue(spark, tables_dir))
