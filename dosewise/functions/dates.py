@@ -42,3 +42,13 @@ def month_after(df: DataFrame, after, column: str = "month") -> Column:
 
 def month_as_date(column: str = "month") -> Column:
     return F.to_date(F.col(column)).alias(column)
+
+
+def month_in(df: DataFrame, months, column: str = "month") -> Column:
+    """Membership in a list of months, written on the stored column for pushdown."""
+    dtype = df.schema[column].dataType
+    if isinstance(dtype, DateType):
+        values = [F.lit(as_date(m)) for m in months]
+    else:
+        values = [F.lit(as_date(m).isoformat()).cast(dtype.simpleString()) for m in months]
+    return F.col(column).isin(*values)

@@ -11,9 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .functions.dates import DEFAULT_MONTH
+from .operators import audits, distributions, packs, trends, variation
 from .operators import catalogue as cat_ops
 from .operators import catalogue_queries as catq
 from .operators import filters, merge, opportunities as opp, savings as sv
+from .plans import history, report
+from .session import new_work_dir
+from .sources.sinks import export_csv
 from .sources.tables import Tables, load_tables
 
 MONTH = DEFAULT_MONTH
@@ -87,8 +91,8 @@ def savings_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def savings_for_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Savings of the buyer group '99P' against its own benchmark."""
-    return sv.savings_for_entity(_sources(load_tables(spark, tables_dir)), "99P", MONTH)
+    """Savings of the buyer group 64U against its own benchmark."""
+    return sv.savings_for_entity(_sources(load_tables(spark, tables_dir)), "64U", MONTH)
 
 
 # ------------------------------------------------------------ opportunities
@@ -269,3 +273,186 @@ def mapped_code_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_product_per_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catq.first_product_per_code(_catalogue(spark, tables_dir))
+
+
+# -------------------------------------------------------- report and history
+
+
+
+def _report(spark, tables_dir, level="ccg", limit=1000, with_flags=True):
+    t = load_tables(spark, tables_dir)
+    cat = cat_ops.catalogue_from(t) if with_flags else None
+    return report.savings_report(_sources(t), t.bnf, cat, MONTH, level, limit)
+
+
+def savings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The enriched buyer-group report (top 1000), also exported as CSV."""
+    out = _report(spark, tables_dir).persist()
+    export_csv(out, f"{new_work_dir(spark, 'savings-report')}/report.csv")
+    return out
+
+
+def savings_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report savings per tariff category."""
+    return opp.savings_breakdown(_report(spark, tables_dir, with_flags=False), "category")
+
+
+def entity_savings_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report rows and total per buyer group."""
+    return opp.entity_savings_totals(_report(spark, tables_dir, with_flags=False), "pct")
+
+
+def singleton_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report rows whose presentation appears only once in the report."""
+    rows = opp.singleton_rows(_report(spark, tables_dir, with_flags=False))
+    return rows.select("bnf_code", "pct", "bnf_presentation", "possible_savings")
+
+
+def build_merged_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the merged month to a month table and read that month back."""
+    t = load_tables(spark, tables_dir)
+    path = new_work_dir(spark, "merged-months")
+    history.write_merged_month(t.prescribing, t.substitutions, MONTH, path)
+    table = history.read_month_table(spark, path)
+    return table.select(*merge.MERGED_COLUMNS)
+
+
+def monthly_savings_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Practice savings for every month, stored by month and read back."""
+    path = new_work_dir(spark, "savings-history")
+    history.write_savings_history(_sources(load_tables(spark, tables_dir)), path)
+    return history.read_savings_history(spark, path)
+
+
+# --------------------------------------------------------------- variation
+
+def off_tariff_generics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return filters.with_date_month(variation.off_tariff_generics(t.prescribing, cat_ops.catalogue_from(t), MONTH))
+
+
+def price_variation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return variation.price_variation(t.prescribing, cat_ops.catalogue_from(t), MONTH)
+
+
+def stable_price_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return variation.stable_price_screen(variation.price_variation(t.prescribing, cat_ops.catalogue_from(t), MONTH))
+
+
+def ntile_trim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    rows = variation.off_tariff_generics(t.prescribing, cat_ops.catalogue_from(t), MONTH)
+    return variation.ntile_trim(rows).select("bnf_code", "bnf_name", "quantity", "net_cost", "ntile")
+
+
+def volatile_off_tariff_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return variation.volatile_off_tariff_screen(t.prescribing, cat_ops.catalogue_from(t), MONTH)
+
+
+def supplier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suppliers behind the volatile off-tariff presentations of the month."""
+    t = load_tables(spark, tables_dir)
+    cat = cat_ops.catalogue_from(t)
+    codes = variation.volatile_off_tariff_screen(t.prescribing, cat, MONTH).select("bnf_code")
+    return catq.supplier_counts(cat, codes)
+
+
+# ------------------------------------------------------------------ trends
+
+def entity_month_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return trends.entity_month_prices(t.prescribing, t.practices)
+
+
+def monthly_price_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return trends.monthly_price_rank(trends.entity_month_prices(t.prescribing, t.practices))
+
+
+def rank_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return trends.rank_trend(trends.monthly_price_rank(trends.entity_month_prices(t.prescribing, t.practices)))
+
+
+def ccg_rank_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    ranks = trends.monthly_price_rank(trends.entity_month_prices(t.prescribing, t.practices))
+    return trends.rank_movers(trends.rank_trend(ranks))
+
+
+def entity_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank history of every buyer group after 2015-12-01."""
+    t = load_tables(spark, tables_dir)
+    ranks = trends.monthly_price_rank(trends.entity_month_prices(t.prescribing, t.practices))
+    return trends.entity_series(ranks, after="2015-12-01")
+
+
+# ------------------------------------------------------------------- packs
+
+def quantity_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return packs.distinct_quantity_factors(load_tables(spark, tables_dir).prescribing)
+
+
+def pack_size_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return packs.pack_size_evidence(load_tables(spark, tables_dir).prescribing, MONTH)
+
+
+def infer_pack_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return packs.infer_pack_size(load_tables(spark, tables_dir).prescribing, MONTH)
+
+
+def broken_pack_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return packs.broken_pack_premium(load_tables(spark, tables_dir).prescribing, MONTH)
+
+
+def broken_pack_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    premiums = packs.broken_pack_premium(load_tables(spark, tables_dir).prescribing, MONTH)
+    return packs.broken_pack_band(premiums, 0, 30)
+
+
+def premium_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    premiums = packs.broken_pack_premium(load_tables(spark, tables_dir).prescribing, MONTH)
+    return packs.premium_regression(premiums)
+
+
+def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return packs.price_outliers(load_tables(spark, tables_dir).prescribing, MONTH)
+
+
+def below_min_pack(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return packs.below_min_pack(t.prescribing, t.substitutions, cat_ops.catalogue_from(t), MONTH)
+
+
+# ----------------------------------------------------------- distributions
+
+def price_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return distributions.price_spread(t.prescribing, t.substitutions, MONTH)
+
+
+def unit_price_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return distributions.unit_price_histogram(t.prescribing, t.substitutions, MONTH)
+
+
+def approx_unit_price_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.approx_unit_price_quartiles(load_tables(spark, tables_dir).prescribing)
+
+
+# ------------------------------------------------------------------ audits
+
+def suspect_quantities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.suspect_quantities(load_tables(spark, tables_dir).prescribing, MONTH)
+
+
+def cheapest_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.cheapest_brand(_sources(load_tables(spark, tables_dir)), MONTH)
+
+
+def single_supplier_hikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return audits.single_supplier_hikes(t.prescribing, cat_ops.catalogue_from(t))

@@ -75,12 +75,15 @@ def ordered_positions(df: DataFrame, group_cols: list[str], order_cols: list[Col
 
 def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
                       quantiles: dict[str, float],
-                      num_partitions: int | None = None) -> DataFrame:
+                      num_partitions: int | None = None,
+                      extra_aggs: dict | None = None) -> DataFrame:
     """Linear-interpolated percentiles per group, at position q * (n - 1).
 
     Nulls are ignored; groups with no value give no row. Returns the group
     columns, ``n`` and one column per entry of ``quantiles`` (name -> q). Only
-    the rows at the two positions around each quantile leave the ordering step.
+    the rows at the two positions around each quantile leave the ordering step,
+    unless ``extra_aggs`` (name -> function of the value column) asks for more
+    aggregates over all values, computed in the same pass.
     """
     values = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).where(
         F.col("_v").isNotNull())
@@ -92,14 +95,16 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
         lo, hi = F.floor(at), F.ceil(at)
         wanted = wanted | (F.col(POS) == lo) | (F.col(POS) == hi)
         picks.append((name, q, lo, hi))
-    chosen = ranked.where(wanted)
+    chosen = ranked if extra_aggs else ranked.where(wanted)
     aggs = [F.max(SIZE).alias("n")]
+    for name, fn in (extra_aggs or {}).items():
+        aggs.append(fn(F.col("_v")).alias(name))
     for name, q, lo, hi in picks:
         aggs.append(F.max(F.when(F.col(POS) == lo, F.col("_v"))).alias(f"_{name}_lo"))
         aggs.append(F.max(F.when(F.col(POS) == hi, F.col("_v"))).alias(f"_{name}_hi"))
     keys = group_cols or []
     grouped = chosen.groupBy(*keys).agg(*aggs) if keys else chosen.agg(*aggs)
-    cols = [F.col(k) for k in keys] + [F.col("n")]
+    cols = [F.col(k) for k in keys] + [F.col("n")] + [F.col(name) for name in (extra_aggs or {})]
     for name, q, _, _ in picks:
         at = F.lit(float(q)) * (F.col("n") - 1)
         frac = at - F.floor(at)
