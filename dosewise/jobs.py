@@ -456,3 +456,8 @@ def cheapest_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
 def single_supplier_hikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     return audits.single_supplier_hikes(t.prescribing, cat_ops.catalogue_from(t))
+
+
+def savings_decay_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exponential decay of total practice savings against the minimum threshold."""
+    return opp.decay_fit(opp.threshold_sweep(_practice_savings(spark, tables_dir)))

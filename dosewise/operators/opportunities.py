@@ -142,3 +142,16 @@ def singleton_rows(report: DataFrame, name_col: str = "bnf_presentation") -> Dat
     once = (report.where(F.col(name_col).isNotNull()).groupBy(name_col)
             .agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") == 1).select(name_col))
     return report.join(once, name_col, "left_semi")
+
+
+def decay_fit(sweep: DataFrame) -> DataFrame:
+    """Exponential decay total = a * exp(-b * threshold) fitted to a sweep.
+
+    A least-squares line of ln(total) on threshold over points with a positive
+    total; ``r2`` is the squared correlation of that line.
+    """
+    points = sweep.where(F.col("total") > 0).select("threshold", F.log("total").alias("_y"))
+    fit = points.agg(F.count(F.lit(1)).alias("points"), F.regr_slope("_y", "threshold").alias("_slope"),
+                     F.regr_intercept("_y", "threshold").alias("_icpt"),
+                     F.regr_r2("_y", "threshold").alias("r2"))
+    return fit.select(F.exp("_icpt").alias("a"), (-F.col("_slope")).alias("b"), "points", "r2")
