@@ -36,7 +36,7 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
 
 
 def ordered_positions(df: DataFrame, group_cols: list[str], order_cols: list[Column | str],
-                      num_partitions: int | None = None) -> DataFrame:
+                      num_partitions: int | None = None, broadcast_slices: bool = True) -> DataFrame:
     """Add ``_pos`` (0-based position within the group) and ``_n`` (group size).
 
     ``order_cols`` are sort expressions (use ``F.asc_nulls_first`` and the like);
@@ -65,6 +65,8 @@ def ordered_positions(df: DataFrame, group_cols: list[str], order_cols: list[Col
         _PID, *groups, "_first",
         (F.sum("_cnt").over(in_group) - F.col("_cnt")).alias("_offset"),
         F.sum("_cnt").over(whole_group).alias(SIZE))
+    if broadcast_slices:
+        slices = F.broadcast(slices)
     out = (ranged.join(slices, [_PID, *groups])
            .withColumn(POS, F.col("_offset") + F.col(_LOCAL) - F.col("_first"))
            .drop(_PID, _LOCAL, "_first", "_offset"))
@@ -76,7 +78,8 @@ def ordered_positions(df: DataFrame, group_cols: list[str], order_cols: list[Col
 def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
                       quantiles: dict[str, float],
                       num_partitions: int | None = None,
-                      extra_aggs: dict | None = None) -> DataFrame:
+                      extra_aggs: dict | None = None,
+                      broadcast_slices: bool = True) -> DataFrame:
     """Linear-interpolated percentiles per group, at position q * (n - 1).
 
     Nulls are ignored; groups with no value give no row. Returns the group
@@ -87,7 +90,7 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
     """
     values = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).where(
         F.col("_v").isNotNull())
-    ranked = ordered_positions(values, group_cols, [F.col("_v").asc()], num_partitions)
+    ranked = ordered_positions(values, group_cols, [F.col("_v").asc()], num_partitions, broadcast_slices)
     wanted = F.lit(False)
     picks = []
     for name, q in quantiles.items():

@@ -6,7 +6,7 @@ filters and column choices reach the Parquet scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,9 +22,13 @@ class Tables:
 
     spark: SparkSession
     folder: str
+    _cache: dict = field(default_factory=dict, compare=False, repr=False)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
+        """The table as a lazy DataFrame; the file listing is done once per name."""
+        if name not in self._cache:
+            self._cache[name] = self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
+        return self._cache[name]
 
     @property
     def prescribing(self) -> DataFrame:
