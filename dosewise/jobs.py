@@ -264,7 +264,10 @@ def pack_variant_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def code_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catq.code_summary(_catalogue(spark, tables_dir))
+    """One summary row per presentation code, also exported as CSV."""
+    out = catq.code_summary(_catalogue(spark, tables_dir)).persist()
+    export_csv(out, f"{new_work_dir(spark, 'code-summary')}/code_summary.csv")
+    return out
 
 
 def mapped_code_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -384,10 +387,10 @@ def ccg_rank_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def entity_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rank history of every buyer group after 2015-12-01."""
+    """Rank history of buyer groups (by default every group and month)."""
     t = load_tables(spark, tables_dir)
     ranks = trends.monthly_price_rank(trends.entity_month_prices(t.prescribing, t.practices))
-    return trends.entity_series(ranks, after="2015-12-01")
+    return trends.entity_series(ranks)
 
 
 # ------------------------------------------------------------------- packs
