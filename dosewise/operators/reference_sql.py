@@ -13,7 +13,43 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 _SAVINGS = ("accepted_pairs", "comparable_rows", "practice_decile", "practice_savings")
 
+_ROWS = ("accepted_pairs", "comparable_rows")
+_TOP = _SAVINGS + ("top_rows",)
+_PRODUCTS = ("products",)
+_OFF = ("products", "off_tariff")
+
 CHAINS = {
+    "scan_month": ("scan_month",),
+    "generic_code": ("generic_code",),
+    "exclude_codes": ("exclude_codes",),
+    "standard_practice_rows": ("standard_practice_rows",),
+    "top_savings_rows": _TOP + ("top_savings_rows",),
+    "top_savings_sum": _TOP + ("top_savings_sum",),
+    "presentations_in_top_n": _TOP + ("presentations_in_top_n",),
+    "savings_at_minimum": _SAVINGS + ("savings_at_minimum",),
+    "threshold_sweep": _SAVINGS + ("threshold_sweep",),
+    "total_savings": _SAVINGS + ("total_savings",),
+    "cheapest_brand": _ROWS + ("cheapest_brand",),
+    "entity_month_prices": ("entity_month_prices",),
+    "monthly_price_rank": ("monthly_price_rank",),
+    "rank_trend": ("rank_trend",),
+    "broken_pack_premium": ("broken_pack_premium",),
+    "price_outliers": ("price_outliers",),
+    "quantity_factors": ("quantity_factors",),
+    "pack_size_evidence": ("pack_size_evidence",),
+    "valid_brands": _PRODUCTS + ("valid_brands",),
+    "valid_generics": _PRODUCTS + ("valid_generics",),
+    "product_amp_bridge": _PRODUCTS + ("product_amp_bridge",),
+    "branded_generics": _PRODUCTS + ("branded_generics",),
+    "apply_crosswalk": _PRODUCTS + ("apply_crosswalk",),
+    "resolve_availability": _PRODUCTS + ("resolve_availability",),
+    "tariff_category": _PRODUCTS + ("tariff_category",),
+    "any_pack_flags": _PRODUCTS + ("any_pack_flags",),
+    "special_container_flag": _PRODUCTS + ("special_container_flag",),
+    "off_tariff_generics": _OFF + ("off_tariff_generics",),
+    "price_variation": _OFF + ("price_variation",),
+    "first_product_per_code": _PRODUCTS + ("first_product_per_code",),
+    "single_supplier_hikes": _PRODUCTS + ("single_supplier_hikes",),
     "resolve_substitutions": ("accepted_pairs", "resolve_substitutions"),
     "decile_benchmark": ("accepted_pairs", "comparable_rows", "practice_decile", "decile_benchmark"),
     "row_decile_benchmark": ("accepted_pairs", "comparable_rows", "row_decile_benchmark"),
