@@ -6,7 +6,11 @@ one group holds a large share of the rows:
 
 1. Range-partition on (group, order) with a fixed partition count, so one hot
    group is split across several contiguous partitions, and sort within them.
-2. Tag each row with its partition and its offset inside the partition.
+2. Tag each row with its partition and its offset inside the partition, and
+   store the result once (a reliable checkpoint): the range bounds come from a
+   sample whose rows depend on shuffle arrival order, so every later read must
+   see the same stored placement rather than a recomputed one.
+   The partition id and offset are kept as columns of the stored table.
 3. Count rows per (partition, group). That table has at most
    groups + partitions rows, because range partitions are contiguous.
 4. A prefix sum over that small table gives each slice's offset in its group.
@@ -22,6 +26,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 POS = "_pos"
 SIZE = "_n"
 _PID = "_pid"
@@ -52,11 +58,12 @@ def ordered_positions(df: DataFrame, group_cols: list[str], order_cols: list[Col
     sort_exprs = [F.col(g).asc() for g in groups] + [
         F.col(c).asc() if isinstance(c, str) else c for c in order_cols]
     n = _partitions(df, num_partitions)
-    ranged = (base.repartitionByRange(n, *sort_exprs)
-              .sortWithinPartitions(*sort_exprs)
-              .withColumn(_PID, F.spark_partition_id())
-              .withColumn(_LOCAL, F.monotonically_increasing_id()
-                          - F.shiftleft(F.col(_PID).cast("long"), 33)))
+    ranged = materialize(
+        base.repartitionByRange(n, *sort_exprs)
+        .sortWithinPartitions(*sort_exprs)
+        .withColumn(_PID, F.spark_partition_id())
+        .withColumn(_LOCAL, F.monotonically_increasing_id()
+                    - F.shiftleft(F.col(_PID).cast("long"), 33)), "ordered")
     slices = ranged.groupBy(_PID, *groups).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min(_LOCAL).alias("_first"))
     in_group = Window.partitionBy(*groups).orderBy(_PID)

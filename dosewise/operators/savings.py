@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from ..functions.codes import EXCLUDED_CODE_PATTERNS, GENERIC, generic_code
 from ..functions.dates import DEFAULT_MONTH
 from ..functions.prices import ratio, unit_price
+from ..session import materialize
 from .filters import exclude_codes, restrict_entity, standard_practice_rows
 from .merge import merged_month
 from .ranking import exact_percentiles
@@ -74,7 +75,11 @@ def code_totals(rows: DataFrame) -> DataFrame:
 
 
 def practice_mean_benchmark(totals: DataFrame, q: float = 0.1) -> DataFrame:
-    """Per (month, g): percentile q of the practices' unweighted mean row price."""
+    """Per (month, g): percentile q of the practices' unweighted mean row price.
+
+    ``totals`` is any reduction carrying month, practice, g, price_sum and
+    price_count (code totals or group totals).
+    """
     means = totals.groupBy("month", "practice", GENERIC).agg(
         ratio(F.sum("price_sum"), F.sum("price_count")).alias("mean_price"))
     return exact_percentiles(means, ["month", GENERIC], "mean_price", {"lowest_decile": q}).drop("n")
@@ -110,17 +115,24 @@ def benchmark(src: SavingsSources, month=DEFAULT_MONTH, cost_field: str = "net_c
     return bench
 
 
-def _practice_savings(rows: DataFrame, tariff: DataFrame, bench: DataFrame,
-                      totals: DataFrame | None = None) -> DataFrame:
-    totals = code_totals(rows) if totals is None else totals
+def group_totals(rows: DataFrame, tariff: DataFrame) -> DataFrame:
+    """One row per (month, practice, pct, g): distinct codes, highest tariff
+    category, sums of quantity and cost, and the row-price sums the benchmark
+    needs. The tariff is reduced to one category per code first, so repeated
+    tariff rows never multiply cost."""
     categories = tariff.groupBy("bnf_code").agg(F.max("category").alias("category"))
-    per_group = (totals.join(categories, "bnf_code", "left")
-                 .groupBy("month", "practice", "pct", GENERIC)
-                 .agg(F.count("bnf_code").alias("brand_count"),
-                      F.max("category").alias("category"),
-                      F.sum("quantity").alias("quantity"),
-                      F.sum("cost").alias("cost")))
-    joined = per_group.join(bench, ["month", GENERIC])
+    return (code_totals(rows).join(categories, "bnf_code", "left")
+            .groupBy("month", "practice", "pct", GENERIC)
+            .agg(F.count("bnf_code").alias("brand_count"),
+                 F.max("category").alias("category"),
+                 F.sum("quantity").alias("quantity"),
+                 F.sum("cost").alias("cost"),
+                 F.sum("price_sum").alias("price_sum"),
+                 F.sum("price_count").alias("price_count")))
+
+
+def savings_from_groups(groups: DataFrame, bench: DataFrame) -> DataFrame:
+    joined = groups.join(bench, ["month", GENERIC])
     return joined.select(
         "month", "practice", "pct", F.col(GENERIC).alias("bnf_code"), "brand_count", "category",
         "lowest_decile", "quantity",
@@ -132,16 +144,23 @@ def _practice_savings(rows: DataFrame, tariff: DataFrame, bench: DataFrame,
 def monthly_practice_savings(src: SavingsSources, month=DEFAULT_MONTH, cost_field: str = "net_cost",
                              model: str = "practice", q: float = 0.1,
                              entity: str | None = None) -> DataFrame:
-    """Practice savings with a ``month`` column; ``month=None`` covers all months."""
+    """Practice savings with a ``month`` column; ``month=None`` covers all months.
+
+    The group totals feed both the benchmark and the savings, so they are
+    stored once and both branches read them; the facts are scanned once (twice
+    under the row model, whose benchmark needs the rows themselves).
+    """
     rows = comparable_rows(src, month, cost_field, entity=entity)
+    groups = materialize(group_totals(rows, src.tariff), "group-totals")
     if model == "practice":
-        totals = code_totals(rows)
-        return _practice_savings(rows, src.tariff, practice_mean_benchmark(totals, q), totals)
-    if model == "row":
-        return _practice_savings(rows, src.tariff, row_benchmark(rows, q))
-    if model == "approx_row":
-        return _practice_savings(rows, src.tariff, approx_row_benchmark(rows, q))
-    raise ValueError(f"unknown benchmark model {model!r}")
+        bench = practice_mean_benchmark(groups, q)
+    elif model == "row":
+        bench = row_benchmark(rows, q)
+    elif model == "approx_row":
+        bench = approx_row_benchmark(rows, q)
+    else:
+        raise ValueError(f"unknown benchmark model {model!r}")
+    return savings_from_groups(groups, bench)
 
 
 def savings_by_practice(src: SavingsSources, month=DEFAULT_MONTH, cost_field: str = "net_cost",

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -23,6 +23,7 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -75,3 +76,18 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
         os.makedirs(path, exist_ok=True)
         return path
     return f"{base}/{name}"
+
+
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
+
+    Used where one intermediate result feeds several branches of a plan: every
+    branch then reads the same stored rows (so results that depend on row
+    placement stay consistent), upstream work runs once, and lineage is cut so
+    a lost executor does not trigger recomputation from the sources. The table
+    is computed in a single pass, unlike an eager checkpoint of an uncached
+    DataFrame, which computes its input twice.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
