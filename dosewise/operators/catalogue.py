@@ -252,7 +252,69 @@ def coded_products(cat: Catalogue, products: DataFrame | None = None) -> DataFra
 # ------------------------------------------------------------ product table
 
 def build_product_table(cat: Catalogue) -> DataFrame:
-    """The 25-column product table: one row per valid product with every flag."""
+    """The 25-column product table: one row per valid product with every flag.
+
+    One plan: each source table is aggregated once (packs per supplier
+    product, supplier products per generic, generic packs per generic) and the
+    results are joined to the products by key.
+    """
+    products = base_products(cat)
+    info = F.col("prescrib_info")
+    sched = info.getField("sched_1")
+    per_amp = cat.ampp.groupBy("apid").agg(
+        *[F.bool_or(info.isNotNull() & F.coalesce(info.getField(f) == 1, F.lit(False))).alias(f)
+          for f in PACK_FLAGS],
+        F.bool_or(info.isNotNull() & F.coalesce(sched == 1, F.lit(False))).alias("_s1_yes"),
+        F.bool_or(info.isNotNull() & sched.isNotNull() & (sched != 1)).alias("_s1_no"),
+        F.bool_or(F.coalesce(F.col("reimb_info.bb") == 1, F.lit(False))).alias("_bb"),
+        F.bool_or(F.coalesce(F.col("reimb_info.spec_contcd") == 1, F.lit(False))).alias("_spec"))
+    linked = (product_amp_bridge(cat, products).join(per_amp, "apid")
+              .groupBy("dmdid").agg(*[F.bool_or(f).alias(f) for f in PACK_FLAGS],
+                                    F.bool_or("_spec").alias("_linked_spec")))
+    own = per_amp.select(F.col("apid").alias("dmdid"), "_s1_yes", "_s1_no", "_bb")
+    code = F.col("avail_restrictcd")
+    per_vpid_amp = cat.amp.groupBy("vpid").agg(
+        F.bool_or(code == 1).alias("_any1"),
+        F.min(F.when((code != 1) & (code != 9), code)).alias("_other"))
+    raw_amp = cat.amp.select(F.col("apid").alias("dmdid"), F.col("avail_restrictcd").alias("_raw"),
+                             "suppcd", F.col("nm").alias("_amp_nm"))
+    generic_info = cat.vmp.select("vpid", F.col("nm").alias("_vmp_nm"),
+                                  F.col("control_info.catcd").alias("_catcd"))
+    per_vpid_packs = cat.vmpp.groupBy("vpid").agg(
+        F.min("dtinfo.pay_catcd").alias("_pay"), F.count(F.lit(1)).alias("_packs"))
+    own_packs = per_vpid_packs.select(F.col("vpid").alias("dmdid"), F.col("_packs").alias("_own_packs"))
+
+    t = (products.drop("avail_restrictcd")
+         .join(linked, "dmdid", "left").join(own, "dmdid", "left").join(raw_amp, "dmdid", "left")
+         .join(per_vpid_amp, "vpid", "left").join(generic_info, "vpid", "left")
+         .join(per_vpid_packs, "vpid", "left").join(own_packs, "dmdid", "left")
+         .join(crosswalk_codes(cat.crosswalk), "dmdid", "left"))
+    generic = F.col("product_type") == 1
+    false = F.lit(False)
+    avail = F.coalesce(F.when(generic, F.when(F.coalesce(F.col("_any1"), false), F.lit(1))
+                              .otherwise(F.col("_other"))).otherwise(F.col("_raw")), F.lit(9)).cast("int")
+    acbs = F.coalesce(F.col("acbs"), false)
+    columns = {
+        "product_type": F.when(generic, F.lit(1))
+                         .when(F.col("_amp_nm") == F.col("_vmp_nm"), F.lit(3)).otherwise(F.lit(2)),
+        "avail_restrictcd": avail,
+        "catcd": F.coalesce(F.col("_catcd"), F.lit(0)).cast("int"),
+        "tariff_category": F.col("_pay").cast("int"),
+        "sched_1": ~generic & F.coalesce(F.col("_s1_yes") & ~F.col("_s1_no"), false),
+        "assort_flav": F.coalesce(~generic & (F.col("suppcd") == F.lit(ASSORTED_FLAVOURS_SUPPLIER))
+                                  & F.col("_raw").isNotNull() & (F.col("_raw") != 9) & acbs, false),
+        "flag_imported": avail == 4,
+        "flag_broken_bulk": ~generic & F.coalesce(F.col("_bb"), false),
+        "flag_non_bioequivalence": generic & (F.col("pres_statcd") == 6)
+                                   & F.coalesce(F.col("_own_packs") > 0, false),
+        "flag_special_containers": F.coalesce(F.col("_linked_spec"), false),
+    }
+    columns.update({f: F.coalesce(F.col(f), false) for f in PACK_FLAGS})
+    return t.select(*[columns[c].alias(c) if c in columns else F.col(c) for c in PRODUCT_TABLE_COLUMNS])
+
+
+def build_product_table_by_parts(cat: Catalogue) -> DataFrame:
+    """The product table assembled from each flag's own operator (for checks)."""
     products = base_products(cat)
     base = coded_products(cat, products).drop("avail_restrictcd")
     parts = [

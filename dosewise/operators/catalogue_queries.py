@@ -160,22 +160,18 @@ def mapped_code_count(cat: Catalogue) -> DataFrame:
     return c.apply_crosswalk(cat).agg(F.count_distinct("bnf_code").alias("mapped_codes"))
 
 
-def product_flags_by_code(cat: Catalogue) -> DataFrame:
-    """Per code of a generic product: pack count and four flags, one row per code."""
-    products = c.base_products(cat)
-    coded = c.coded_products(cat, products)
-    generics = coded.where((F.col("product_type") == 1) & F.col("bnf_code").isNotNull()).select(
-        "dmdid", "bnf_code")
-    pack_counts = cat.vmpp.groupBy(F.col("vpid").alias("dmdid")).agg(F.count(F.lit(1)).alias("_packs"))
-    flags = (generics.join(pack_counts, "dmdid", "left")
-             .join(c.imported_flag(cat, products), "dmdid")
-             .join(c.non_bioequivalence_flag(cat, products), "dmdid")
-             .join(c.special_container_flag(cat, products), "dmdid"))
-    brand_bb = (coded.where(F.col("product_type") != 1).select("dmdid", F.col("vpid").alias("_gen"))
-                .join(c.broken_bulk_flag(cat, products), "dmdid")
-                .groupBy("_gen").agg(F.bool_or("flag_broken_bulk").alias("_bb")))
-    with_bb = flags.join(brand_bb, F.col("dmdid") == F.col("_gen"), "left")
-    return with_bb.groupBy("bnf_code").agg(
+def product_flags_from_table(product_table: DataFrame, vmpp: DataFrame) -> DataFrame:
+    """Per code of a generic product: pack count and four flags, from a built
+    product table. Broken bulk is set on brands, so it is ORed over the brands
+    of each generic product."""
+    generics = product_table.where((F.col("product_type") == 1) & F.col("bnf_code").isNotNull())
+    pack_counts = vmpp.groupBy(F.col("vpid").alias("dmdid")).agg(F.count(F.lit(1)).alias("_packs"))
+    brand_bb = (product_table.where(F.col("product_type") != 1)
+                .groupBy(F.col("vpid").alias("dmdid")).agg(F.bool_or("flag_broken_bulk").alias("_bb")))
+    rows = (generics.select("dmdid", "bnf_code", "flag_imported", "flag_non_bioequivalence",
+                            "flag_special_containers")
+            .join(pack_counts, "dmdid", "left").join(brand_bb, "dmdid", "left"))
+    return rows.groupBy("bnf_code").agg(
         F.coalesce(F.max("_packs"), F.lit(0)).cast("long").alias("num_pack_sizes"),
         F.bool_or("flag_imported").alias("flag_imported"),
         F.coalesce(F.bool_or("_bb"), F.lit(False)).alias("flag_broken_bulk"),
@@ -183,6 +179,11 @@ def product_flags_by_code(cat: Catalogue) -> DataFrame:
         F.bool_or("flag_special_containers").alias("flag_special_containers"))
 
 
+def product_flags_by_code(cat: Catalogue) -> DataFrame:
+    """Per code of a generic product: pack count and four product flags, one row per code."""
+    return product_flags_from_table(c.build_product_table(cat), cat.vmpp)
+
+
 def off_tariff_products(cat: Catalogue) -> DataFrame:
     """Products with a code, no tariff category and no availability restriction."""
     products = c.base_products(cat)

@@ -167,3 +167,13 @@ def test_catalogue_jobs_on_tables(spark, sf_medium):
                     "build_product_table", "imported_flag", "tariff_category"):
             assert n == products, name
             assert df.select("dmdid").distinct().count() == n, name
+
+
+def test_single_plan_table_equals_parts(cat, spark, sf_medium):
+    from dosewise.sources.tables import load_tables
+
+    for catalogue in (cat, c.catalogue_from(load_tables(spark, sf_medium))):
+        one = c.build_product_table(catalogue)
+        parts = c.build_product_table_by_parts(catalogue)
+        assert one.schema.simpleString() == parts.schema.simpleString()
+        assert sorted(map(tuple, one.collect())) == sorted(map(tuple, parts.collect()))
