@@ -50,6 +50,24 @@ CHAINS = {
     "price_variation": _OFF + ("price_variation",),
     "first_product_per_code": _PRODUCTS + ("first_product_per_code",),
     "single_supplier_hikes": _PRODUCTS + ("single_supplier_hikes",),
+    "all_packs_schedule_flag": _PRODUCTS + ("all_packs_schedule_flag",),
+    "broken_bulk_flag": _PRODUCTS + ("broken_bulk_flag",),
+    "non_bioequivalence_flag": _PRODUCTS + ("non_bioequivalence_flag",),
+    "controlled_category": _PRODUCTS + ("controlled_category",),
+    "imported_flag": _PRODUCTS + ("imported_flag",),
+    "assorted_flavours": _PRODUCTS + ("assorted_flavours",),
+    "special_container_packs": _PRODUCTS + ("special_container_packs",),
+    "products_by_route": _PRODUCTS + ("products_by_route",),
+    "generic_pack_sizes": _PRODUCTS + ("generic_pack_sizes",),
+    "pack_variants": _PRODUCTS + ("pack_variants",),
+    "pack_variant_counts": _PRODUCTS + ("pack_variant_counts",),
+    "non_bioequivalent_generics": _PRODUCTS + ("non_bioequivalent_generics",),
+    "availability_counts": _PRODUCTS + ("availability_counts",),
+    "mapped_code_count": _PRODUCTS + ("mapped_code_count",),
+    "pack_size_counts": _PRODUCTS + ("pack_size_counts",),
+    "code_summary": _PRODUCTS + ("code_summary",),
+    "below_min_pack": ("accepted_pairs", "products_tail", "below_min_pack"),
+    "product_flags_by_code": _PRODUCTS + ("product_flags_by_code",),
     "resolve_substitutions": ("accepted_pairs", "resolve_substitutions"),
     "decile_benchmark": ("accepted_pairs", "comparable_rows", "practice_decile", "decile_benchmark"),
     "row_decile_benchmark": ("accepted_pairs", "comparable_rows", "row_decile_benchmark"),
