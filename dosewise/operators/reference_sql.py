@@ -68,6 +68,20 @@ CHAINS = {
     "code_summary": _PRODUCTS + ("code_summary",),
     "below_min_pack": ("accepted_pairs", "products_tail", "below_min_pack"),
     "product_flags_by_code": _PRODUCTS + ("product_flags_by_code",),
+    "ntile_trim": _OFF + ("ntile", "ntile_trim"),
+    "volatile_off_tariff_screen": _OFF + ("ntile", "volatile_off_tariff_screen"),
+    "stable_price_screen": _OFF + ("stable_price_screen",),
+    "price_spread": _ROWS + ("price_spread",),
+    "unit_price_histogram": _ROWS + ("unit_price_histogram",),
+    "broken_pack_band": ("broken_pack_band",),
+    "premium_regression": ("premium_regression",),
+    "suspect_quantities": ("suspect_quantities",),
+    "ccg_rank_movers": ("ccg_rank_movers",),
+    "entity_series": ("entity_series",),
+    "top_entities": _TOP + ("top_entities",),
+    "savings_breakdown": _SAVINGS + ("report", "savings_breakdown"),
+    "entity_savings_totals": _SAVINGS + ("report", "entity_savings_totals"),
+    "singleton_savings": _SAVINGS + ("report", "singleton_savings"),
     "resolve_substitutions": ("accepted_pairs", "resolve_substitutions"),
     "decile_benchmark": ("accepted_pairs", "comparable_rows", "practice_decile", "decile_benchmark"),
     "row_decile_benchmark": ("accepted_pairs", "comparable_rows", "row_decile_benchmark"),
