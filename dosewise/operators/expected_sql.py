@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several queries return.
+"""Expected results in SQL (DuckDB dialect) for several queries.
 
 Each query's SQL is a chain of fragments from the ``sql`` folder beside this
 module: shared CTEs first, then the final SELECT. Tests run the chain on DuckDB
@@ -91,7 +91,7 @@ CHAINS = {
 }
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The full SQL statement for ``name``."""
     return "\n".join((SQL_DIR / f"{part}.sql").read_text() for part in CHAINS[name])
 

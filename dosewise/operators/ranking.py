@@ -21,8 +21,6 @@ Exact percentiles and equal-sized tiles are built on these positions.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -138,13 +136,3 @@ def ntile_of(position: Column, size: Column, tiles: int) -> Column:
 def kept_by_ntile(size: int, tiles: int, keep: int) -> int:
     """How many rows tiles 1..keep hold, for a plain-Python check."""
     return keep * (size // tiles) + min(keep, size % tiles)
-
-
-def linear_percentile(values: list[float], q: float) -> float | None:
-    """Reference implementation for tests: position q * (n - 1), interpolated."""
-    v = sorted(values)
-    if not v:
-        return None
-    at = q * (len(v) - 1)
-    lo, hi = math.floor(at), math.ceil(at)
-    return v[lo] + (v[hi] - v[lo]) * (at - lo)

@@ -1,6 +1,7 @@
 """Small hand-built inputs with known answers."""
 
 import datetime as dt
+import math
 
 from pyspark.sql import types as T
 
@@ -47,3 +48,13 @@ def savings_sources(spark):
     tariff = spark.createDataFrame([("040702040AAAMAM", "A", 1, 100)],
                                    "bnf_code string, category string, vppid long, price_pence long")
     return SavingsSources(facts, practices, subs, tariff)
+
+
+def linear_percentile(values: list[float], q: float) -> float | None:
+    """Plain-Python percentile at position q * (n - 1), interpolated."""
+    v = sorted(values)
+    if not v:
+        return None
+    at = q * (len(v) - 1)
+    lo, hi = math.floor(at), math.ceil(at)
+    return v[lo] + (v[hi] - v[lo]) * (at - lo)

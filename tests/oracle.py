@@ -1,4 +1,4 @@
-"""Run reference SQL on DuckDB and compare it with a Spark result."""
+"""Run expected SQL on DuckDB and compare it with a Spark result."""
 
 import math
 import os

@@ -12,7 +12,7 @@ from dosewise.functions.factors import quantity_factors
 from dosewise.operators import distributions, merge, opportunities, packs, ranking, trends
 from dosewise.operators.filters import scan_month
 
-from .fixtures import FACT_SCHEMA
+from .fixtures import FACT_SCHEMA, linear_percentile
 
 SUBS = ("row_id long, source_code string, code_to_merge string, really_equivalent string, "
         "formulation string, alternative_formulation string")
@@ -105,7 +105,7 @@ def test_exact_percentiles_brute_force_with_hot_group(spark, partitions):
     assert set(got) == set(groups)
     for g, values in groups.items():
         for name, q in (("p10", 0.1), ("p50", 0.5), ("p95", 0.95)):
-            assert got[g][name] == pytest.approx(ranking.linear_percentile(values, q))
+            assert got[g][name] == pytest.approx(linear_percentile(values, q))
         assert got[g].n == len(values)
 
 

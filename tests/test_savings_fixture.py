@@ -1,4 +1,4 @@
-"""The reference scenario: two practices, two drugs, one month."""
+"""A hand-checked scenario: two practices, two drugs, one month."""
 
 import pytest
 
