@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions import fits
 from .ranking import POS, SIZE, ordered_positions
 
 DEFAULT_THRESHOLDS = tuple(float(t) for t in range(10, 1011, 100))
@@ -151,7 +152,7 @@ def decay_fit(sweep: DataFrame) -> DataFrame:
     total; ``r2`` is the squared correlation of that line.
     """
     points = sweep.where(F.col("total") > 0).select("threshold", F.log("total").alias("_y"))
-    fit = points.agg(F.count(F.lit(1)).alias("points"), F.regr_slope("_y", "threshold").alias("_slope"),
-                     F.regr_intercept("_y", "threshold").alias("_icpt"),
-                     F.regr_r2("_y", "threshold").alias("r2"))
-    return fit.select(F.exp("_icpt").alias("a"), (-F.col("_slope")).alias("b"), "points", "r2")
+    fit = points.agg(F.count(F.lit(1)).alias("points"), *fits.line_fit_aggs(F.col("_y"), F.col("threshold")))
+    r = fits.correlation()
+    return fit.select(F.exp(fits.intercept()).alias("a"), (-fits.slope()).alias("b"), "points",
+                      (r * r).alias("r2"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions import fits
 from ..functions.dates import as_date
 from ..functions.prices import unit_price
 from .filters import standard_practice_rows
@@ -62,13 +63,10 @@ def rank_trend(ranks: DataFrame, after=None, min_points: int = 3) -> DataFrame:
     indexed = series.withColumn(
         "_x", (F.row_number().over(Window.partitionBy("pct").orderBy("month")) - 1).cast("double"))
     y = F.col("p_rank").cast("double")
-    fit = indexed.groupBy("pct").agg(
-        F.count(F.lit(1)).alias("n"), F.regr_slope(y, "_x").alias("slope"),
-        F.regr_intercept(y, "_x").alias("intercept"),
-        F.regr_syy(y, "_x").alias("_syy"), F.regr_sxy(y, "_x").alias("_sxy"),
-        F.regr_sxx(y, "_x").alias("_sxx"))
-    ssr = F.greatest(F.col("_syy") - F.col("_sxy") * F.col("_sxy") / F.col("_sxx"), F.lit(0.0))
-    return fit.where(F.col("n") >= min_points).select("pct", "n", "slope", "intercept", ssr.alias("ssr"))
+    fit = indexed.groupBy("pct").agg(F.count(F.lit(1)).alias("n"), *fits.line_fit_aggs(y, F.col("_x")))
+    return fit.where(F.col("n") >= min_points).select(
+        "pct", "n", fits.slope().alias("slope"), fits.intercept().alias("intercept"),
+        fits.residual_sum_of_squares().alias("ssr"))
 
 
 def rank_movers(trend: DataFrame, max_ssr: float = 10000.0, up: float = 4.0,
