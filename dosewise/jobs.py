@@ -215,8 +215,12 @@ def product_amp_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def apply_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Codes for products; unmatched sheet rows come from ``unmatched_crosswalk``."""
-    return cat_ops.apply_crosswalk(_catalogue(spark, tables_dir))
+    """Codes for products. Sheet rows matching no product are written as a
+    report (CSV with header) beside the result; ``unmatched_crosswalk`` returns
+    them as a DataFrame."""
+    cat = _catalogue(spark, tables_dir)
+    export_csv(cat_ops.unmatched_crosswalk(cat), f"{new_work_dir(spark, 'crosswalk')}/unmatched.csv")
+    return cat_ops.apply_crosswalk(cat)
 
 
 def unmatched_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
