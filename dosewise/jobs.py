@@ -468,3 +468,10 @@ def single_supplier_hikes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def savings_decay_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exponential decay of total practice savings against the minimum threshold."""
     return opp.decay_fit(opp.threshold_sweep(_practice_savings(spark, tables_dir)))
+
+
+def persistent_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of three or more consecutive months in which a practice could save on a code."""
+    path = new_work_dir(spark, "savings-history")
+    history.write_savings_history(_sources(load_tables(spark, tables_dir)), path)
+    return opp.persistent_savings(history.read_savings_history(spark, path))

@@ -156,3 +156,25 @@ def decay_fit(sweep: DataFrame) -> DataFrame:
     r = fits.correlation()
     return fit.select(F.exp(fits.intercept()).alias("a"), (-fits.slope()).alias("b"), "points",
                       (r * r).alias("r2"))
+
+
+def persistent_savings(history: DataFrame, minimum: float = 0.0, min_months: int = 3) -> DataFrame:
+    """Runs of consecutive months in which a practice could save on a code.
+
+    From a month-keyed practice savings table, months with savings above
+    ``minimum`` are grouped into runs of consecutive calendar months (gaps and
+    islands: month index minus row number is constant within a run). One row
+    per run of at least ``min_months`` months, longest and largest first. The
+    windows are per (practice, pct, code), so a group holds at most one row per
+    month.
+    """
+    saving = history.where(F.col("possible_savings") > F.lit(float(minimum)))
+    index = F.year("month") * 12 + F.month("month")
+    w = Window.partitionBy("practice", "pct", "bnf_code").orderBy("month")
+    islands = saving.withColumn("_run", index - F.row_number().over(w))
+    runs = islands.groupBy("practice", "pct", "bnf_code", "_run").agg(
+        F.min("month").alias("first_month"), F.max("month").alias("last_month"),
+        F.count(F.lit(1)).alias("months"), F.sum("possible_savings").alias("possible_savings"))
+    return (runs.where(F.col("months") >= min_months).drop("_run")
+            .orderBy(F.desc("months"), F.desc("possible_savings"), "practice", "pct", "bnf_code",
+                     "first_month"))

@@ -182,3 +182,15 @@ def test_sweep_and_describe(spark):
     assert empty["count"] == 0 and empty["mean"] is None and empty["p50"] is None
     trimmed = opportunities.quantile_trim(sav, "possible_savings", 0.95).collect()
     assert sorted(r.bnf_code for r in trimmed) == ["a", "b", "d"]
+
+
+def test_persistent_savings_runs(spark):
+    rows = [("P1", "A", "X", dt.date(2016, m, 1), s) for m, s in
+            ((1, 5.0), (2, 5.0), (3, 0.0), (4, 1.0), (5, 1.0), (6, 1.0), (7, 2.0), (9, 3.0))]
+    rows += [("P2", "A", "X", dt.date(2015, 12, 1), 1.0), ("P2", "A", "X", dt.date(2016, 1, 1), 1.0),
+             ("P2", "A", "X", dt.date(2016, 2, 1), 1.0)]
+    history = spark.createDataFrame(rows, "practice string, pct string, bnf_code string, month date, "
+                                          "possible_savings double")
+    got = [(r.practice, r.first_month.month, r.months, r.possible_savings)
+           for r in opportunities.persistent_savings(history).collect()]
+    assert got == [("P1", 4, 4, 5.0), ("P2", 12, 3, 3.0)]
