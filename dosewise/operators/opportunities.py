@@ -123,19 +123,20 @@ def describe_values(df: DataFrame, column: str) -> DataFrame:
 def quantile_trim(df: DataFrame, column: str = "possible_savings", q: float = 0.95) -> DataFrame:
     """Rows whose value is strictly below the interpolated percentile ``q``.
 
-    The percentile is a one-row result; it is attached to every row through a
-    broadcast of that single row, which is a filter against a scalar.
+    The percentile is one number: it is computed first (with the distributed
+    ordering step) and the rows are then filtered against it as a literal.
     """
     values = df.select(F.col(column).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     ranked = ordered_positions(values, [], [F.col("_v").asc()])
     at = F.lit(q) * (F.col(SIZE) - 1)
-    picked = ranked.agg(
-        F.max(F.when(F.col(POS) == F.floor(at), F.col("_v"))).alias("_lo"),
-        F.max(F.when(F.col(POS) == F.ceil(at), F.col("_v"))).alias("_hi"),
-        F.max(F.lit(q) * (F.col(SIZE) - 1)).alias("_at"))
-    cut = picked.select((F.col("_lo") + (F.col("_hi") - F.col("_lo")) * (F.col("_at") - F.floor("_at")))
-                        .alias("_cut"))
-    return df.join(F.broadcast(cut), F.col(column) < F.col("_cut"), "inner").drop("_cut")
+    lo, hi, pos = ranked.agg(
+        F.max(F.when(F.col(POS) == F.floor(at), F.col("_v"))),
+        F.max(F.when(F.col(POS) == F.ceil(at), F.col("_v"))),
+        F.max(at)).first()
+    if lo is None:
+        return df.where(F.lit(False))
+    cut = lo + (hi - lo) * (pos - int(pos))
+    return df.where(F.col(column) < F.lit(cut))
 
 
 def singleton_rows(report: DataFrame, name_col: str = "bnf_presentation") -> DataFrame:
