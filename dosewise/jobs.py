@@ -475,3 +475,9 @@ def persistent_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_dir(spark, "savings-history")
     history.write_savings_history(_sources(load_tables(spark, tables_dir)), path)
     return opp.persistent_savings(history.read_savings_history(spark, path))
+
+
+def broken_pack_premium_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per code, the distribution of premium per broken unit for the month (packs of 30)."""
+    premiums = packs.broken_pack_premium(load_tables(spark, tables_dir).prescribing, MONTH)
+    return packs.premium_histogram(premiums)

@@ -194,3 +194,10 @@ def test_persistent_savings_runs(spark):
     got = [(r.practice, r.first_month.month, r.months, r.possible_savings)
            for r in opportunities.persistent_savings(history).collect()]
     assert got == [("P1", 4, 4, 5.0), ("P2", 12, 3, 3.0)]
+
+
+def test_premium_histogram(spark):
+    facts = _facts(spark, [("P1", "X", 30, 60.0), ("P1", "X", 31, 120.0), ("P1", "X", 32, 130.0),
+                           ("P1", "Y", 30, 30.0)])
+    got = packs.premium_histogram(packs.broken_pack_premium(facts, "2016-09-01", 30), 2).collect()
+    assert sorted((r.bnf_code, r.bin, r["count"]) for r in got) == [("X", 1, 1), ("X", 2, 1)]
