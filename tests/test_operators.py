@@ -201,3 +201,27 @@ def test_premium_histogram(spark):
                            ("P1", "Y", 30, 30.0)])
     got = packs.premium_histogram(packs.broken_pack_premium(facts, "2016-09-01", 30), 2).collect()
     assert sorted((r.bnf_code, r.bin, r["count"]) for r in got) == [("X", 1, 1), ("X", 2, 1)]
+
+
+def _sequential_accept(rows):
+    """Walk approved rows in order, as the sheet is meant to be read."""
+    seen, accepted = set(), []
+    for row_id, src, dst, ok in sorted(rows):
+        if ok != "Y":
+            continue
+        src, dst = src.strip(), dst.strip()
+        if src not in seen and dst not in seen:
+            accepted.append((row_id, src, dst))
+        seen.update((src, dst))
+    return accepted
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_resolve_substitutions_equals_sequential_walk(spark, seed):
+    rnd = random.Random(seed)
+    codes = [f"C{i}" for i in range(12)]
+    rows = [(i, rnd.choice(codes) + rnd.choice(["", " ", "\t"]), rnd.choice(codes),
+             rnd.choice(["Y", "Y", "Y", "N", "y", " Y", None]), "f", "g") for i in range(1, 60)]
+    subs = spark.createDataFrame(rows, SUBS)
+    got = [tuple(r) for r in merge.resolve_substitutions(subs).orderBy("row_id").collect()]
+    assert got == _sequential_accept([(r[0], r[1], r[2], r[3]) for r in rows])
