@@ -7,7 +7,7 @@ pairs rewrite code_to_merge into source_code before any price is compared.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.codes import strip_ws
@@ -28,18 +28,17 @@ def resolve_substitutions(substitutions: DataFrame) -> DataFrame:
 
     Walking approved rows by row_id, a row is accepted only if neither code
     appeared in any earlier approved row, accepted or not. That is the same as
-    asking that the row is the first approved row for both of its codes, which
-    a grouped minimum answers without a sequential walk.
+    asking that the row is the first approved row for both of its codes: a
+    minimum row_id per code (a window over the rows holding that code) and one
+    check per row answer it without a sequential walk.
     """
     approved = approved_pairs(substitutions).select("row_id", "source_code", "code_to_merge")
-    first_seen = (approved
-                  .select("row_id", F.explode(F.array("source_code", "code_to_merge")).alias("code"))
-                  .groupBy("code").agg(F.min("row_id").alias("first_row")))
-    src = first_seen.select(F.col("code").alias("source_code"), F.col("first_row").alias("src_first"))
-    dst = first_seen.select(F.col("code").alias("code_to_merge"), F.col("first_row").alias("dst_first"))
-    return (approved.join(src, "source_code").join(dst, "code_to_merge")
-            .where((F.col("src_first") == F.col("row_id")) & (F.col("dst_first") == F.col("row_id")))
-            .select("row_id", "source_code", "code_to_merge"))
+    per_code = approved.withColumn(
+        "_code", F.explode(F.array_distinct(F.array("source_code", "code_to_merge"))))
+    per_code = per_code.withColumn("_first", F.min("row_id").over(Window.partitionBy("_code")))
+    return (per_code.groupBy("row_id", "source_code", "code_to_merge")
+            .agg(F.bool_and(F.col("_first") == F.col("row_id")).alias("_accepted"))
+            .where(F.col("_accepted")).select("row_id", "source_code", "code_to_merge"))
 
 
 def merge_codes(facts: DataFrame, pairs: DataFrame, code_col: str = "bnf_code") -> DataFrame:
