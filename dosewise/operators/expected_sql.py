@@ -79,6 +79,9 @@ CHAINS = {
     "ccg_rank_movers": ("ccg_rank_movers",),
     "entity_series": ("entity_series",),
     "top_entities": _TOP + ("top_entities",),
+    "savings_for_entity": _ROWS + ("savings_for_entity",),
+    "describe_top_savings": _SAVINGS + ("top10_sums", "describe_top_savings"),
+    "quantile_trim": _SAVINGS + ("top10_sums", "quantile_trim"),
     "savings_breakdown": _SAVINGS + ("report", "savings_breakdown"),
     "entity_savings_totals": _SAVINGS + ("report", "entity_savings_totals"),
     "singleton_savings": _SAVINGS + ("report", "singleton_savings"),

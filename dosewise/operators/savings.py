@@ -9,8 +9,9 @@ floored at zero before any roll-up so that one practice's loss never offsets
 another's saving.
 
 Plan shape: the facts are reduced once to one row per
-(month, practice, pct, g, code); the practice-mean benchmark and the savings both
-come from that reduction, so only the row-model benchmark reads rows again.
+(month, practice, pct, g), stored once in the shared folder; the practice-mean
+benchmark and the savings both read that table, so only the row-model
+benchmark reads rows again.
 ``month`` is part of every key, so one job can cover many months without mixing
 their prices.
 """
