@@ -481,3 +481,10 @@ def broken_pack_premium_histogram(spark: SparkSession, tables_dir: str) -> DataF
     """Per code, the distribution of premium per broken unit for the month (packs of 30)."""
     premiums = packs.broken_pack_premium(load_tables(spark, tables_dir).prescribing, MONTH)
     return packs.premium_histogram(premiums)
+
+
+def monthly_savings_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Savings per month and buyer group over every month of the facts."""
+    path = new_work_dir(spark, "savings-history")
+    history.write_savings_history(_sources(load_tables(spark, tables_dir)), path)
+    return opp.monthly_savings_totals(history.read_savings_history(spark, path))

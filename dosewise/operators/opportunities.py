@@ -179,3 +179,13 @@ def persistent_savings(history: DataFrame, minimum: float = 0.0, min_months: int
     return (runs.where(F.col("months") >= min_months).drop("_run")
             .orderBy(F.desc("months"), F.desc("possible_savings"), "practice", "pct", "bnf_code",
                      "first_month"))
+
+
+def monthly_savings_totals(history: DataFrame, entity: str = "pct") -> DataFrame:
+    """Per month and entity, the number of savings rows, their total and the
+    largest single saving, from a month-keyed practice savings table."""
+    return (history.groupBy("month", F.col(entity).alias("entity"))
+            .agg(F.count(F.lit(1)).alias("row_count"),
+                 F.sum("possible_savings").alias("possible_savings"),
+                 F.max("possible_savings").alias("largest_saving"))
+            .orderBy("month", F.desc("possible_savings"), "entity"))
