@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,3 +35,28 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
     groups = near_duplicate_groups(read_table(spark, folder, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that the mix of sources takes of every document."""
+    from dosewise.llm.mixing import mix_amounts
+
+    return mix_amounts(read_table(spark, folder, "documents"))
+
+
+def token_files(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Writes every document to token files and returns what the files hold of it."""
+    return stored_tokens(read_table(spark, folder, "documents"), tokenizer_dir)
+
+
+def stored_tokens(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Place, number and checksum of each document's ids, read back from new token files in the shared folder.
+
+    ``tokenizer_dir`` holds the vocabulary files; by default the folder named by TOKENIZER_DIR.
+    """
+    from dosewise.llm.token_files import read_token_files, write_token_files
+    from dosewise.session import new_work_dir
+
+    path = new_work_dir(documents.sparkSession, "token-files") + "/blocks"
+    write_token_files(documents, path, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return read_token_files(documents.sparkSession, path).select("doc_id", "start", "n_tokens", "ids_crc32")
