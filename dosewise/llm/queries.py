@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosewise.llm.columns import read_table
+from dosewise.llm.sampling import fold
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,3 +62,37 @@ def stored_tokens(documents: DataFrame, tokenizer_dir: str | None = None) -> Dat
     path = new_work_dir(documents.sparkSession, "token-files") + "/blocks"
     write_token_files(documents, path, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return read_token_files(documents.sparkSession, path).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from four fifths of those that state one."""
+    from dosewise.llm.languages import fit_languages, language
+
+    documents = read_table(spark, folder, "documents")
+    held_out = fold("doc_id", 5) == 0
+    model = spark.sparkContext.broadcast(fit_languages(documents.where(~held_out)))
+    return documents.select("doc_id", held_out.alias("held_out"), language(model)(F.col("text")).alias("l")).select(
+        "doc_id", "held_out", F.col("l.lang").alias("lang_pred"), "l.score")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of good quality for every document, learned from four fifths of the labels."""
+    from dosewise.llm.quality_model import fit_quality, quality
+
+    documents, held_out = read_table(spark, folder, "documents"), fold("doc_id", 5) == 0
+    model = spark.sparkContext.broadcast(fit_quality(documents, read_table(spark, folder, "labels").where(~held_out)))
+    return _judged(documents, held_out, quality(model), 0.3)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of toxic content for every document, learned from two thirds of the labels."""
+    from dosewise.llm.toxicity import fit_toxicity, toxicity
+
+    documents, held_out = read_table(spark, folder, "documents"), fold("doc_id", 3) == 1
+    model = fit_toxicity(documents, read_table(spark, folder, "labels").where(~held_out))
+    return _judged(documents, held_out, toxicity(model), 0.7)
+
+
+def _judged(documents: DataFrame, held_out: Column, scored: Callable[[Column], Column], threshold: float) -> DataFrame:
+    rows = documents.select("doc_id", held_out.alias("held_out"), scored(F.col("text")).score.alias("score"))
+    return rows.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
