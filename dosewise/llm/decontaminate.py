@@ -140,6 +140,23 @@ def find_leaks(documents: DataFrame, items: DataFrame, id_column: str = "doc_id"
             .withColumn("items", F.coalesce("items", F.array().cast("array<string>"))))
 
 
+def drop_leaking(documents: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                 item_id: str = "item_id", item_text: str = "text", window: int = WINDOW) -> DataFrame:
+    """The documents that hold no window of any item, with their columns as they are.
+
+    Leaks are matched back by id and a hash of the text, so that a repeated id only
+    loses the texts that leak.
+    """
+    key = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))
+    leaks = find_leaks(documents.select(key.alias("key"), F.col(text_column).alias("text")), items, "key", "text",
+                       item_id, item_text, window)
+    leaking = materialize(leaks.where(F.size("spans") > 0).select("key.*").distinct(), "leaking-documents")
+    whole = documents.select(F.struct("*").alias("document"))
+    mine = F.xxhash64(F.col(f"document.{text_column}"))
+    return whole.join(leaking, F.col(f"document.{id_column}").eqNullSafe(F.col("id")) & (mine == F.col("text_hash")),
+                      "left_anti").select("document.*")
+
+
 def merged_spans(column: str):
     """Sorted start-end pairs with touching and overlapping neighbours joined."""
     pair = "struct<start: bigint, end: bigint>"

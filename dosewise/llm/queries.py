@@ -96,3 +96,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def _judged(documents: DataFrame, held_out: Column, scored: Callable[[Column], Column], threshold: float) -> DataFrame:
     rows = documents.select("doc_id", held_out.alias("held_out"), scored(F.col("text")).score.alias("score"))
     return rows.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of personal data in every document: counts by kind, a checksum of the fixed rules' spans, and all spans."""
+    from dosewise.llm.personal_data import BASE_PATTERNS, EXTRA_PATTERNS, find_personal_data, fit_redaction, listed
+
+    found = find_personal_data(read_table(spark, folder, "documents"), fit_redaction(spark))
+    base = list(BASE_PATTERNS)
+    return found.select("doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in base],
+                        F.sha2(listed(base), 256).alias("base_sha256"), listed([*base, *EXTRA_PATTERNS]).alias("spans"))
