@@ -106,3 +106,10 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     base = list(BASE_PATTERNS)
     return found.select("doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in base],
                         F.sha2(listed(base), 256).alias("base_sha256"), listed([*base, *EXTRA_PATTERNS]).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document when passages that occurred before are removed."""
+    from dosewise.llm.repeated_passages import remove_repeats
+
+    return remove_repeats(read_table(spark, folder, "documents")).drop("kept")
