@@ -88,12 +88,13 @@ def _item_windows(items: DataFrame, id_column: str, text_column: str, size: int)
 def _filter(marks: DataFrame) -> dict[int, np.ndarray]:
     """Per window length, a bit table of the fingerprints present. At most 2^FILTER_BITS slots a length come back."""
     slots = marks.select("length", F.col("mark").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)).cast("int").alias("slot")).distinct()
-    table = slots.toPandas()
+    table = slots.toArrow()
+    lengths, places = table["length"].to_numpy(), table["slot"].to_numpy()
     held = {}
-    for length, rows in table.groupby("length"):
+    for length in np.unique(lengths).tolist():
         bits = np.zeros(1 << FILTER_BITS, bool)
-        bits[rows["slot"].to_numpy()] = True
-        held[int(length)] = np.packbits(bits)
+        bits[places[lengths == length]] = True
+        held[length] = np.packbits(bits)
     return held
 
 

@@ -85,10 +85,10 @@ def holds(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 def _filter(hashes: DataFrame) -> np.ndarray:
     """Bits of the hashes' slots. However many hashes there are, at most 2^FILTER_BITS bits come back."""
     slot = F.col("hash").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    words = (hashes.select(F.shiftright(slot, 6).alias("word"), F.expr(f"shiftleft(1L, int(hash & 63L))").alias("bit"))
-             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas())
+    words = (hashes.select(F.shiftright(slot, 6).alias("word"), F.expr("shiftleft(1L, int(hash & 63L))").alias("bit"))
+             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
     table = np.zeros(1 << FILTER_BITS - 6, np.int64)
-    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
     return table.view(np.uint64)
 
 
