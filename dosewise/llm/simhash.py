@@ -178,17 +178,21 @@ def keep_one_of_each_group(documents: DataFrame, id_column: str = "doc_id", text
                            shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents without near duplicates: of each group, the one with the smallest id stays, once.
 
-    Columns are kept as they are. Decisions are joined back by fingerprint and id.
+    Columns are kept as they are. Only the ids of what leaves are joined back; an id that several rows share is
+    settled by fingerprint.
     """
     marked = materialize(documents.select(F.col(id_column).alias("id"), fingerprints(shingle)(F.col(text_column)).fp.alias("fp")),
                          "fingerprints")
-    kept = (marked.join(_components(marked, max_bits), "fp").where(F.col("id").eqNullSafe(F.col("component_id")))
-            .groupBy("id").agg(F.min("fp").alias("fp"), F.count("*").alias("n_rows")))
-    kept = materialize(kept, "kept-documents")
+    stays = F.col("id").eqNullSafe(F.col("component_id"))
+    leaving = (marked.join(_components(marked, max_bits), "fp").groupBy("id")
+               .agg(F.min(F.when(stays, F.col("fp"))).alias("fp"), F.count("*").alias("n_rows"))
+               .where("fp IS NULL OR n_rows > 1").select("id", "fp"))
+    leaving = materialize(leaving, "leaving-documents")
     whole = documents.select(F.struct("*").alias("document"))
-    stay = whole.join(kept, F.col(f"document.{id_column}").eqNullSafe(F.col("id")))
-    once = stay.where("n_rows = 1").select("document.*")
-    if kept.where("n_rows > 1").isEmpty():
+    same_id = F.col(f"document.{id_column}").eqNullSafe(F.col("id"))
+    once = whole.join(leaving, same_id, "left_anti").select("document.*")
+    repeated = leaving.where("fp IS NOT NULL")
+    if repeated.isEmpty():
         return once
-    repeated = stay.where("n_rows > 1").where(fingerprints(shingle)(F.col(f"document.{text_column}")).fp == F.col("fp"))
-    return once.union(repeated.dropDuplicates(["id"]).select("document.*"))
+    found = whole.join(repeated, same_id).where(fingerprints(shingle)(F.col(f"document.{text_column}")).fp == F.col("fp"))
+    return once.union(found.dropDuplicates(["id"]).select("document.*"))
