@@ -320,14 +320,18 @@ def build_merged_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     path = new_work_dir(spark, "merged-months")
     history.write_merged_month(t.prescribing, t.substitutions, MONTH, path)
-    table = history.read_month_table(spark, path)
+    table = history.read_merged_months(spark, path)
     return table.select(*merge.MERGED_COLUMNS)
 
 
-def monthly_savings_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Practice savings for every month, stored by month and read back."""
-    path = new_work_dir(spark, "savings-history")
-    history.write_savings_history(_sources(load_tables(spark, tables_dir)), path)
+def monthly_savings_history(spark: SparkSession, tables_dir: str, path: str | None = None,
+                            run_id: str | None = None) -> DataFrame:
+    """Practice savings for every month, stored by month and read back.
+
+    Give ``path`` to keep the table, and a ``run_id`` to resume a stopped run of that name.
+    """
+    path = path or new_work_dir(spark, "savings-history")
+    history.write_savings_history(_sources(load_tables(spark, tables_dir)), path, run_id=run_id)
     return history.read_savings_history(spark, path)
 
 

@@ -9,7 +9,6 @@ of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -66,16 +65,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, uniquely named sub-folder of the shared folder for one run."""
-    base = shared_dir(spark)
-    name = f"{purpose}-{uuid.uuid4().hex[:12]}"
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if "://" not in base:
-        path = os.path.join(base, name)
-        os.makedirs(path, exist_ok=True)
-        return path
-    return f"{base}/{name}"
+    """A new, unique path in the shared folder for one run. Spark creates the folder when it writes there."""
+    return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:

@@ -2,8 +2,8 @@
 
 Each micro-batch first stores its rows in the fact store (under its batch id,
 so a replayed batch overwrites itself), then recomputes practice savings for
-just the months the batch touched, from every stored row of those months, and
-replaces those months' partitions of the savings table. Other months are left
+just the months the batch touched, from every stored row of those months (their
+partitions alone are read), and replaces those months' partitions of the savings table. Other months are left
 alone; the checkpoint lets a stopped stream resume with the next batch.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
+from ..functions.dates import month_in
 from ..operators.savings import SavingsSources, monthly_practice_savings
 from ..plans.history import HISTORY_COLUMNS
 from ..sources.sinks import write_month_partitions
@@ -28,9 +29,9 @@ def _refresh(facts_path: str, savings_path: str, practices: DataFrame, substitut
         rows = batch.select(*cols).where(F.col("month").isNotNull())
         (rows.write.mode("overwrite").partitionBy("month")
          .parquet(f"{facts_path}/batch_id={batch_id}"))
-        months = rows.select("month").distinct()
+        months = [r.month for r in rows.select("month").distinct().collect()]
         stored = spark.read.parquet(facts_path).select(*schemas.PRESCRIBING_COLUMNS)
-        affected = stored.join(months, "month", "left_semi")
+        affected = stored.where(month_in(stored, months))
         src = SavingsSources(affected, practices, substitutions, tariff)
         savings = monthly_practice_savings(src, None, cost_field, model).select(*HISTORY_COLUMNS)
         write_month_partitions(savings, savings_path)

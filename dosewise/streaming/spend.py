@@ -2,20 +2,15 @@
 
 A streaming aggregation keeps the totals in the state store (one entry per
 month, group and code, so state grows with those keys, not with rows). Each
-micro-batch emits the keys it changed with their new totals, and the batch
-writer upserts them into a month-partitioned table: only the months touched
-by the batch are rewritten. Replaying a batch after a failure writes the same
-totals again, so restarts never double count. Late rows simply update their
-own month.
+micro-batch adds the keys it changed, with their new totals, under its batch id.
+Readers take each key's latest batch. A batch that is repeated after a failure
+replaces its own rows only, so a restart neither loses nor doubles a total.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
-
-from ..sources.sinks import write_month_partitions
 
 KEYS = ("month", "pct", "bnf_code")
 SPEND_COLUMNS = KEYS + ("row_count", "items", "net_cost", "actual_cost", "quantity")
@@ -29,20 +24,9 @@ def monthly_spend(rows: DataFrame) -> DataFrame:
         F.sum("quantity").alias("quantity"))
 
 
-def _upsert(table_path: str):
+def _add_batch(table_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = batch.select(*SPEND_COLUMNS).persist()
-        months = changed.select("month").distinct()
-        try:
-            current = spark.read.parquet(table_path).select(*SPEND_COLUMNS)
-            kept = (current.join(months, "month", "left_semi")
-                    .join(changed.select(*KEYS), list(KEYS), "left_anti"))
-            merged = kept.unionByName(changed).checkpoint()
-        except AnalysisException:
-            merged = changed
-        write_month_partitions(merged, table_path)
-        changed.unpersist()
+        batch.select(*SPEND_COLUMNS).write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
     return write
 
 
@@ -50,8 +34,10 @@ def start_monthly_spend(stream: DataFrame, table_path: str, checkpoint_dir: str,
     trigger = trigger or {"availableNow": True}
     return (monthly_spend(stream).writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint_dir)
-            .foreachBatch(_upsert(table_path)).trigger(**trigger).start())
+            .foreachBatch(_add_batch(table_path)).trigger(**trigger).start())
 
 
 def read_monthly_spend(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*SPEND_COLUMNS)
+    values = [c for c in SPEND_COLUMNS if c not in KEYS]
+    latest = spark.read.parquet(table_path).groupBy(*KEYS).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
+    return latest.select(*KEYS, *[F.col(f"v.{c}") for c in values])

@@ -26,14 +26,14 @@ def test_history_month_equals_single_month(spark, sf_medium, scratch):
 
 
 def test_merged_month_rewrite_keeps_other_months(spark, sf_small, scratch):
-    from dosewise.plans.history import read_month_table, write_merged_month
+    from dosewise.plans.history import read_merged_months, write_merged_month
 
     t = load_tables(spark, sf_small)
     path = f"{scratch}/merged"
     write_merged_month(t.prescribing, t.substitutions, "2016-08-01", path)
     write_merged_month(t.prescribing, t.substitutions, "2016-09-01", path)
     write_merged_month(t.prescribing, t.substitutions, "2016-09-01", path)
-    table = read_month_table(spark, path)
+    table = read_merged_months(spark, path)
     counts = {r.month: r["count"] for r in table.groupBy("month").count().collect()}
     expected = {m: jobs.scan_month(spark, sf_small).count() if m == dt.date(2016, 9, 1) else None
                 for m in counts}
@@ -55,3 +55,30 @@ def test_monthly_totals_match_history(spark, sf_small):
     assert set(got) == set(expected)
     for k in got:
         assert abs(got[k] - expected[k]) < 1e-6
+
+
+def test_changed_emptied_and_absent_months(spark, sf_small, scratch):
+    from dosewise.plans.history import read_merged_months, write_merged_month
+
+    t, path, month = load_tables(spark, sf_small), f"{scratch}/merged", dt.date(2016, 9, 1)
+    write_merged_month(t.prescribing, t.substitutions, "1999-01-01", path)
+    assert read_merged_months(spark, path).count() == 0
+    write_merged_month(t.prescribing, t.substitutions, month, path)
+    assert read_merged_months(spark, path).count() > 0
+    write_merged_month(t.prescribing.where("quantity < 0"), t.substitutions, month, path)
+    assert read_merged_months(spark, path).count() == 0
+
+
+def test_history_recomputes_and_resumes(spark, sf_small, scratch):
+    t, path, month = load_tables(spark, sf_small), f"{scratch}/history", dt.date(2016, 9, 1)
+    source = lambda facts: SavingsSources(facts, t.practices, t.substitutions, t.tariff)
+    total = lambda: read_savings_history(spark, path).agg(F.sum("quantity")).first()[0]
+    doubled = t.prescribing.withColumn("quantity", F.col("quantity") * 2)
+    write_savings_history(source(t.prescribing), path, months=[month], run_id="first")
+    before = total()
+    write_savings_history(source(doubled), path, months=[month], run_id="first")
+    assert total() == before, "a resumed run keeps what it has stored"
+    write_savings_history(source(doubled), path, months=[month])
+    assert total() == 2 * before
+    write_savings_history(source(t.prescribing.where(F.to_date("month") == dt.date(2016, 8, 1))), path)
+    assert {r.month for r in read_savings_history(spark, path).select("month").distinct().collect()} == {dt.date(2016, 8, 1)}

@@ -58,6 +58,38 @@ def test_ingest_quarantine_and_reload(spark, scratch):
     assert prescribing.read_fact_table(spark, table).count() == 3
 
 
+def test_reload_replaces_a_whole_file(spark, scratch):
+    """Made-up lines: same-named files, a vanished month, a corrected bad line and an emptied file."""
+    table, quarantine = os.path.join(scratch, "facts"), os.path.join(scratch, "quarantine")
+    files = [os.path.join(scratch, folder, "rx.csv") for folder in ("a", "b")]
+    for file, lines in zip(files, ([GOOD[0], GOOD[2], BAD[0]], [GOOD[3]])):
+        os.makedirs(os.path.dirname(file))
+        _write(file, lines)
+        prescribing.ingest_prescribing_files(spark, [file], table, quarantine)
+    rows = lambda: prescribing.read_fact_table(spark, table).count()
+    rejected = lambda: prescribing.read_quarantine(spark, table, quarantine).count()
+    assert (rows(), rejected()) == (3, 1)
+    _write(files[0], [GOOD[0]])
+    prescribing.ingest_prescribing_files(spark, [files[0]], table, quarantine)
+    assert (rows(), rejected()) == (2, 0)
+    _write(files[0], [GOOD[0].replace("10.5", bad) for bad in ("NaN", "Infinity", "1.5d", "1e999", "-2.5")])
+    prescribing.ingest_prescribing_files(spark, [files[0]], table, quarantine)
+    assert (rows(), rejected()) == (2, 4)
+    open(files[0], "w").close()
+    prescribing.ingest_prescribing_files(spark, [files[0]], table, quarantine)
+    assert (rows(), rejected()) == (1, 0)
+
+
+def test_pack_size_is_where_frequency_drops(spark):
+    """Made-up quantities: packs of 30 of which most are double, packs of 9000, and single units."""
+    from dosewise.operators.packs import infer_pack_size
+
+    quantities = {"double": [60] * 7 + [30] * 3, "large": [9000] * 5 + [18000], "single": [1, 2, 3, 5, 7, 11]}
+    rows = [(None, "A", "P1", code, "x", 1, 1.0, 1.0, q, dt.datetime(2016, 9, 1)) for code, qs in quantities.items() for q in qs]
+    found = infer_pack_size(spark.createDataFrame(rows, FACT_SCHEMA), "2016-09-01").collect()
+    assert {r.bnf_code: r.pack_size for r in found} == {"double": 30, "large": 9000, "single": 1}
+
+
 def _stream_rows():
     rows = savings_fixture_rows()
     late = dt.datetime(2016, 7, 1)
