@@ -16,8 +16,8 @@ plain copy:
 3. What is left are segments that share their core but not their edges. They meet
    by core, and a difference-cover suffix array over them puts equal prefixes next
    to each other; in each run of equals all but the earliest are repeats.
-
-A core is so long that even a very common line falls into many of them.
+4. A core in more than ``CROWDED_ROWS`` segments would fill one task. The strings
+   around it are grouped one by one instead, by hash, with the same result.
 
 Defined results: null is an empty text; texts shorter than ``LENGTH`` lose nothing;
 rows with equal id and text count as one document; rows with equal id and different
@@ -30,7 +30,6 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,41 +39,70 @@ from dosewise.session import materialize
 LENGTH = 100
 GRAM = 32
 STARTS = 23
+CORE = LENGTH - STARTS + 1
 FILTER_BITS = 26
-SORTED_BYTES = 1_000_000
-_BYTES = np.random.default_rng(5).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+CROWDED_ROWS = 10_000
+SORTED_SYMBOLS = 500_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_OFFSET = np.uint64(127)
+
+
+def gram_hashes(raw: bytes) -> np.ndarray:
+    """Hashes of all runs of ``GRAM`` bytes, from the hashes of their eight-byte words."""
+    values = np.ndarray(len(raw) - 7, "<u8", raw, strides=(1,)) * _FACTOR
+    values ^= values >> np.uint64(32)
+    for width in (8, 16):
+        values = (values[:-width] ^ values[:-width] >> np.uint64(29)) * _FACTOR + values[width:]
+    values ^= values >> np.uint64(29)
+    values *= _FACTOR
+    values ^= values >> np.uint64(32)
+    return values
 
 
-def anchors(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """For each start of a string of ``LENGTH`` bytes: its anchor's place and hash."""
-    values = _BYTES[np.frombuffer(raw, np.uint8)]
-    width = 1
-    while width < GRAM:
-        values = (values[:-width] * _FACTOR ^ values[:-width] >> np.uint64(31)) + values[width:]
-        width *= 2
-    values = (values ^ values >> np.uint64(29)) * _FACTOR
-    places, width, goal = np.arange(len(values), dtype=np.int32), 1, LENGTH - GRAM + 1
+def anchors(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Anchors in order: the first start of a string of ``LENGTH`` bytes that has it, its place and its hash.
+
+    The low bits of a hash make room for its distance from the start, so that a plain
+    minimum finds the leftmost of the smallest.
+    """
+    best, width, goal = grams & ~_OFFSET, 1, LENGTH - GRAM + 1
     while width < goal:
         step = min(width, goal - width)
-        left = values[:-step] <= values[step:]
-        places = np.where(left, places[:-step], places[step:])
-        values = np.minimum(values[:-step], values[step:])
+        best = np.minimum(best[:-step], best[step:] + np.uint64(step))
         width += step
-    return places, values
+    places = (best & _OFFSET).astype(np.int64)
+    places += np.arange(len(places))
+    first = np.concatenate(([0], np.flatnonzero(places[1:] != places[:-1]) + 1))
+    return first, places[first], best[first] >> np.uint64(7)
+
 
+def _mixed(*parts: np.ndarray) -> np.ndarray:
+    values = np.zeros(len(parts[0]), np.uint64)
+    for part in parts:
+        values = (values ^ part.astype(np.uint64)) * _FACTOR
+        values ^= values >> np.uint64(32)
+    return values
 
-def segments(raw: bytes, passes: np.ndarray) -> list[tuple[int, int, int]]:
-    """Segments (first start, number of starts, core) of a text among the anchors that pass a filter."""
-    places, values = anchors(raw)
-    shift = (places - np.arange(len(places))) // STARTS
-    cuts = np.flatnonzero((np.diff(places) != 0) | (np.diff(shift) != 0)) + 1
-    first = np.concatenate(([0], cuts))
-    count = np.diff(np.concatenate((first, [len(places)])))
-    kept = holds(passes, values[first])
-    first, count = first[kept], count[kept]
-    core = places[first] - STARTS * shift[first]
-    return list(zip(first.tolist(), count.tolist(), core.tolist()))
+
+def segments(grams: np.ndarray, passes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Segments among the anchors that pass a filter: first start, number of starts, core's place, core's hash."""
+    first, places, hashes = anchors(grams)
+    count = np.diff(first, append=len(grams) - LENGTH + GRAM)
+    kept = holds(passes, hashes)
+    first, places, end = first[kept], places[kept], (first + count)[kept]
+    # Starts further than STARTS before their anchor use a core that lies nearer to them.
+    shifts = (places - first) // STARTS
+    parts = shifts - (places - end + 1) // STARTS + 1
+    row = np.repeat(np.arange(len(first)), parts)
+    shift = shifts[row] - (np.arange(len(row)) - np.repeat(np.cumsum(parts) - parts, parts))
+    core = places[row] - STARTS * shift
+    start = np.maximum(first[row], core - STARTS + 1)
+    return start, np.minimum(end[row], core + 1) - start, core, _mixed(grams[core], grams[core + STARTS], grams[core + CORE - GRAM])
+
+
+def string_hashes(grams: np.ndarray, start: np.ndarray, count: np.ndarray | int = 1) -> np.ndarray:
+    """Hashes of the bytes under ``count`` neighbouring strings, at most ``STARTS``."""
+    return _mixed(grams[start], grams[start + GRAM], grams[start + 2 * GRAM], grams[start + count - 1 + LENGTH - GRAM])
 
 
 def holds(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -92,107 +120,124 @@ def _filter(hashes: DataFrame) -> np.ndarray:
     return table.view(np.uint64)
 
 
-def _signed(values: list[int]) -> pa.Array:
-    return pa.array(np.array(values, np.uint64).view(np.int64))
+def _batch(columns: dict[str, list[np.ndarray]], kinds: dict[str, type]) -> pa.RecordBatch:
+    arrays = [np.concatenate([np.zeros(0, kind), *columns[name]]) for name, kind in kinds.items()]
+    return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64) if a.dtype == np.uint64 else a) for a in arrays], names=list(kinds))
+
+
+def _later(found: DataFrame, purpose: str) -> DataFrame:
+    """Rows (id, tie, start, n) of ``found`` whose ``segment`` an earlier row holds. Only minima are shuffled to find them."""
+    place = F.expr("cast(id as decimal(38,0)) * 10000000000000000000BD + tie * 10000000000BD + start").cast("decimal(38,0)")
+    placed = found.withColumn("place", place)
+    firsts = materialize(placed.groupBy("segment").agg(F.min("place").alias("first"), F.count("*").alias("rows")).where("rows > 1")
+                         .select("segment", "first"), purpose)
+    return placed.join(firsts, "segment").where("place > first").select("id", "tie", "start", "n")
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """Rows (id, tie, start, n): runs of starts in ``documents`` (id, tie, text) whose string occurred before."""
     spark = documents.sparkSession
-    texts = documents.where(F.octet_length("text") >= LENGTH)
+    texts = documents.where(F.octet_length("text") >= LENGTH).select("id", "tie", F.col("text").cast("binary").alias("text"))
 
     def find_anchors(batches):
         for batch in batches:
-            found = []
-            for text in batch.column(0):
-                places, values = anchors(text.as_py().encode("utf-8", "surrogatepass"))
-                found.append(values[np.concatenate(([True], np.diff(places) != 0))])
-            hashes, counts = np.unique(np.concatenate(found), return_counts=True) if found else (np.zeros(0, np.uint64), [])
+            found = [anchors(gram_hashes(text.as_py()))[2] for text in batch.column(0)]
+            hashes, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts, pa.int64())], names=["hash", "n"])
 
     counted = texts.select("text").mapInArrow(find_anchors, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
     repeated = spark.sparkContext.broadcast(_filter(counted.where("n > 1")))
 
     def find_segments(batches):
+        kinds = {"id": np.int64, "tie": np.int64, "start": np.int32, "n": np.int32, "core": np.uint64, "segment": np.uint64}
         for batch in batches:
-            rows = [[], [], [], [], [], []]
-            for name, tie, text in zip(*(column.to_pylist() for column in batch.columns)):
-                raw = text.encode("utf-8", "surrogatepass")
-                for start, count, core in segments(raw, repeated.value):
-                    for column, value in zip(rows, (
-                            name, tie, start, count, xxhash.xxh3_64_intdigest(raw[core:core + LENGTH - STARTS + 1]),
-                            xxhash.xxh3_64_intdigest(raw[start:start + count - 1 + LENGTH], core - start))):
-                        column.append(value)
-            yield pa.RecordBatch.from_arrays([pa.array(rows[0], pa.int64()), pa.array(rows[1], pa.int64()), pa.array(rows[2], pa.int32()),
-                                              pa.array(rows[3], pa.int32()), _signed(rows[4]), _signed(rows[5])],
-                                             names=["id", "tie", "start", "n", "core", "segment"])
-
-    found = materialize(texts.select("id", "tie", "text").mapInArrow(
-        find_segments, "id long, tie long, start int, n int, core long, segment long"), "segments")
-    place = F.expr("cast(id as decimal(38,0)) * 10000000000000000000BD + tie * 10000000000BD + start").cast("decimal(38,0)")
-    placed = found.withColumn("place", place)
-    firsts = materialize(placed.groupBy("segment").agg(F.min("place").alias("first"), F.count("*").alias("rows")).where("rows > 1")
-                         .select("segment", "first"), "first-segments")
-    copies = placed.join(firsts, "segment").where("place > first").select("id", "tie", "start", "n")
-
-    edges = found.groupBy("core").agg(F.min("segment").alias("a"), F.max("segment").alias("b")).where("a <> b")
-    mixed = spark.sparkContext.broadcast(_filter(edges.select(F.col("core").alias("hash"))))
+            columns = {name: [] for name in kinds}
+            for name, tie, text in zip(*batch.columns):
+                grams = gram_hashes(text.as_py())
+                start, count, place, core = segments(grams, repeated.value)
+                segment = _mixed(string_hashes(grams, start, count), count * LENGTH + place - start)
+                for column, values in zip(columns.values(), (np.full(len(start), name.as_py()), np.full(len(start), tie.as_py()),
+                                                             start.astype(np.int32), count.astype(np.int32), core, segment)):
+                    column.append(values)
+            yield _batch(columns, kinds)
+
+    found = materialize(texts.mapInArrow(find_segments, "id long, tie long, start int, n int, core long, segment long"), "segments")
+    copies = _later(found, "first-segments")
+
+    cores = materialize(found.groupBy("core").agg(F.min("segment").alias("a"), F.max("segment").alias("b"), F.count("*").alias("rows"))
+                        .where("a <> b").select(F.col("core").alias("hash"), "rows"), "shared-cores")
+    shared = spark.sparkContext.broadcast(_filter(cores))
+    crowded = spark.sparkContext.broadcast(_filter(cores.where(F.col("rows") > CROWDED_ROWS)))
 
     def cut_edges(batches):
+        """Segments of shared cores as the bytes around the core; those of crowded cores string by string, as hashes."""
         for batch in batches:
-            best: dict[tuple[int, int], tuple] = {}
+            best: dict[tuple, tuple] = {}
+            strings = []
             for name, tie, text in zip(*(column.to_pylist() for column in batch.columns)):
-                raw = text.encode("utf-8", "surrogatepass")
-                parts = segments(raw, repeated.value)
-                cores = [xxhash.xxh3_64_intdigest(raw[core:core + LENGTH - STARTS + 1]) for _, _, core in parts]
-                for at in np.flatnonzero(holds(mixed.value, np.array(cores, np.uint64))).tolist():
-                    start, count, _ = parts[at]
-                    key, row = (cores[at], raw[start:start + count - 1 + LENGTH]), (name, tie, start)
+                grams = gram_hashes(text)
+                start, count, place, core = segments(grams, repeated.value)
+                single = holds(crowded.value, core)
+                for first, n, at, key in zip(*(a[holds(shared.value, core) & ~single].tolist() for a in (start, count, place, core))):
+                    key, row = (key, at - first, text[first:at] + text[at + CORE:first + n - 1 + LENGTH]), (name, tie, first)
                     best[key] = min(row, best.get(key, row))
+                for first, n in zip(start[single].tolist(), count[single].tolist()):
+                    each = np.arange(first, first + n)
+                    strings += [(key, None, None, name, tie, i) for key, i in zip(string_hashes(grams, each).tolist(), each.tolist())]
+            rows = list(zip(*[key + row for key, row in best.items()], *strings)) or [()] * 6
             yield pa.RecordBatch.from_arrays(
-                [_signed([core for core, _ in best]), pa.array([raw for _, raw in best], pa.binary()),
-                 *(pa.array([row[i] for row in best.values()], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.int32())))],
-                names=["core", "bytes", "id", "tie", "start"])
+                [pa.array(np.array(rows[0], np.uint64).view(np.int64)),
+                 *(pa.array(values, kind) for values, kind in zip(rows[1:], (pa.int32(), pa.binary(), pa.int64(), pa.int64(), pa.int32())))],
+                names=["core", "before", "edges", "id", "tie", "start"])
 
-    shared = texts.select("id", "tie", "text").mapInArrow(cut_edges, "core long, bytes binary, id long, tie long, start int")
-    repeats = shared.repartition("core").sortWithinPartitions("core").mapInArrow(_compare, "id long, tie long, start int, n int")
-    return copies.unionByName(repeats)
+    cut = materialize(texts.mapInArrow(cut_edges, "core long, before int, edges binary, id long, tie long, start int"), "edges")
+    strings = _later(cut.where("edges IS NULL").select("id", "tie", "start", F.lit(1).alias("n"), F.col("core").alias("segment")),
+                     "first-strings")
+    sorted_rows = cut.where("edges IS NOT NULL").repartition("core").sortWithinPartitions("core")
+    return copies.unionByName(strings).unionByName(sorted_rows.mapInArrow(_compare, "id long, tie long, start int, n int"))
 
 
 def _compare(batches):
     """Whole cores at a time: the starts whose string an earlier row of the same core holds."""
-    held, size = [], 0
+    held: dict[tuple, tuple] = {}
+    size, core = 0, None
     for batch in batches:
-        for row in zip(*(column.to_pylist() for column in batch.columns)):
-            if size > SORTED_BYTES and row[0] != held[-1][0]:
+        for key, before, edges, *row in zip(*(column.to_pylist() for column in batch.columns)):
+            if size > SORTED_SYMBOLS and key != core:
                 yield _later_equals(held)
-                held, size = [], 0
-            held.append(row)
-            size += len(row[1]) + 1
+                held, size = {}, 0
+            core, known, row = key, (key, before, edges), tuple(row)
+            if known not in held:
+                size += len(edges) + 2
+            held[known] = min(row, held.get(known, row))
     if held:
         yield _later_equals(held)
 
 
-def _later_equals(rows: list[tuple]) -> pa.RecordBatch:
-    rows.sort(key=lambda row: row[2:])
-    lengths = np.array([len(row[1]) + 1 for row in rows])
+def _later_equals(segment_rows: dict[tuple, tuple]) -> pa.RecordBatch:
+    """Equal strings hold the core at the same place, so one symbol stands for its bytes."""
+    rows = sorted(segment_rows.items(), key=lambda item: item[1])
+    lengths = np.array([len(edges) + 2 for (_, _, edges), _ in rows])
     ends = np.cumsum(lengths)
-    text = np.frombuffer(b"\0".join(row[1] for row in rows) + b"\0", np.uint8).astype(np.int64)
+    text = np.frombuffer(b"".join(edges[:before] + b"\0" + edges[before:] + b"\0" for (_, before, edges), _ in rows),
+                         np.uint8).astype(np.int64)
+    cores = np.unique(np.array([core for (core, _, _), _ in rows]), return_inverse=True)[1]
+    text[ends - lengths + np.array([before for (_, before, _), _ in rows])] = 257 + cores
     text[ends - 1] = 256
     # A string never reaches past its row: a border differs from every byte, and those that hold one are left out.
     order = suffix_array(text)
     row_of, inside = np.repeat(np.arange(len(rows)), lengths), np.arange(len(text)) - np.repeat(ends - lengths, lengths)
-    order = order[inside[order] + LENGTH < lengths[row_of[order]]]
-    run = equal_prefixes(text, order, LENGTH)
+    order = order[inside[order] + STARTS < lengths[row_of[order]]]
+    run = equal_prefixes(text, order, STARTS)
     earliest = np.full(run.max(initial=-1) + 1, len(text))
     np.minimum.at(earliest, run, order)
     # Rows are in order of place, so the earliest of a run is its smallest position.
     later = np.sort(order[order > earliest[run]])
-    names = [rows[i] for i in row_of[later].tolist()]
+    names = [rows[i][1] for i in row_of[later].tolist()]
     return pa.RecordBatch.from_arrays(
-        [pa.array([r[2] for r in names], pa.int64()), pa.array([r[3] for r in names], pa.int64()),
-         pa.array([r[4] + i for r, i in zip(names, inside[later].tolist())], pa.int32()), pa.array([1] * len(names), pa.int32())],
-        names=["id", "tie", "start", "n"])
+        [pa.array([name for name, _, _ in names], pa.int64()), pa.array([tie for _, tie, _ in names], pa.int64()),
+         pa.array([start + i for (_, _, start), i in zip(names, inside[later].tolist())], pa.int32()),
+         pa.array([1] * len(names), pa.int32())], names=["id", "tie", "start", "n"])
 
 
 def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

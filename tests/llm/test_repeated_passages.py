@@ -4,7 +4,9 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 
+from dosewise.llm import repeated_passages
 from dosewise.llm.repeated_passages import remove_repeats
 from dosewise.llm.suffixes import equal_prefixes, suffix_array
 
@@ -37,8 +39,10 @@ def plain_removal(rows, length=100):
     return out
 
 
-def test_removal_equals_a_full_search(spark):
+@pytest.mark.parametrize("crowded_rows", [repeated_passages.CROWDED_ROWS, 3])
+def test_removal_equals_a_full_search(spark, monkeypatch, crowded_rows):
     """Made-up texts that share passages with different edges, edits, copies and long runs of one letter."""
+    monkeypatch.setattr(repeated_passages, "CROWDED_ROWS", crowded_rows)
     rng = random.Random(6)
 
     def salad(count):
