@@ -31,8 +31,7 @@ def entity_month_prices(facts: DataFrame, practices: DataFrame, pattern: str = D
     rows = standard_practice_rows(rows, practices, setting)
     priced = rows.select(F.to_date("month").alias("month"), "pct",
                          unit_price("net_cost", "quantity").alias("price"))
-    stats = exact_percentiles(priced, ["month", "pct"], "price", {"p50th": 0.5},
-                              extra_aggs={"pmean": F.avg})
+    stats = exact_percentiles(priced, ["month", "pct"], "price", {"p50th": 0.5}, mean="pmean")
     return stats.select("month", "pct", F.col("n").alias("pcount"), "pmean", "p50th")
 
 

@@ -82,7 +82,7 @@ def test_ntile_trim_matches_window_ntile(spark):
     df = spark.createDataFrame(rows, "bnf_code string, bnf_name string, quantity long, net_cost double")
     from dosewise.operators.variation import ntile_trim
     kept = ntile_trim(df)
-    assert kept.count() == 240 == ranking.kept_by_ntile(250, 100, 95)
+    assert kept.count() == 240
     w = Window.orderBy(F.col("net_cost") / F.col("quantity"), "bnf_code", "bnf_name", "quantity", "net_cost")
     brute = df.withColumn("ntile", F.ntile(100).over(w)).where("ntile <= 95")
     key = ["bnf_code", "bnf_name", "quantity", "net_cost", "ntile"]
@@ -109,6 +109,22 @@ def test_exact_percentiles_brute_force_with_hot_group(spark, partitions):
         assert got[g].n == len(values)
 
 
+def test_equal_values_do_not_meet_in_one_partition(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(ranking, "materialize", lambda df, purpose: stored.append(df.persist()) or stored[-1])
+    rows = spark.range(20_000).select("id", F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(7).cast("double").alias("v"))
+    found = ranking.exact_percentiles(rows, [], "v", {"p50": 0.5, "p95": 0.95}, num_partitions=8, mean="m").first()
+    values = sorted(float(i) if i % 10 == 0 else 7.0 for i in range(20_000))
+    assert found.n == 20_000 and found.m == pytest.approx(sum(values) / 20_000)
+    assert found.p50 == 7.0 and found.p95 == pytest.approx(linear_percentile(values, 0.95))
+    assert stored[0].count() == len(set(values))
+
+    ranked = ranking.ordered_positions(rows, [], ["v"], num_partitions=8)
+    assert [r["_pos"] for r in ranked.orderBy("_pos").select("_pos").collect()] == list(range(20_000))
+    largest = stored[1].groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert largest < 5_000
+
+
 def test_rank_trend_example(spark):
     months = [dt.date(2016, m, 1) for m in (1, 2, 4, 9)]
     ranks = spark.createDataFrame([(m, "99P", 1.0, 1.0, r) for m, r in zip(months, (1, 5, 12, 14))]
