@@ -16,7 +16,7 @@ plain copy:
 3. What is left are segments that share their core but not their edges. They meet
    by core, and a difference-cover suffix array over them puts equal prefixes next
    to each other; in each run of equals all but the earliest are repeats.
-4. A core in more than ``CROWDED_ROWS`` segments would fill one task. The strings
+4. A core in more than ``CROWDED_ROWS`` different segments would fill one task. The strings
    around it are grouped one by one instead, by hash, with the same result.
 
 Defined results: null is an empty text; texts shorter than ``LENGTH`` lose nothing;
@@ -167,7 +167,10 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     cores = materialize(found.groupBy("core").agg(F.min("segment").alias("a"), F.max("segment").alias("b"), F.count("*").alias("rows"))
                         .where("a <> b").select(F.col("core").alias("hash"), "rows"), "shared-cores")
     shared = spark.sparkContext.broadcast(_filter(cores))
-    crowded = spark.sparkContext.broadcast(_filter(cores.where(F.col("rows") > CROWDED_ROWS)))
+    # Copies of a segment are sorted once, so only different segments make a core crowded.
+    frequent = cores.where(F.col("rows") > CROWDED_ROWS).select(F.col("hash").alias("core"))
+    distinct = found.select("core", "segment").join(frequent, "core").distinct().groupBy(F.col("core").alias("hash")).count()
+    crowded = spark.sparkContext.broadcast(_filter(distinct.where(F.col("count") > CROWDED_ROWS)))
 
     def cut_edges(batches):
         """Segments of shared cores as the bytes around the core; those of crowded cores string by string, as hashes."""
