@@ -11,7 +11,7 @@ one group holds a large share of the rows:
    sample whose rows depend on shuffle arrival order, so every later read must
    see the same stored placement rather than a recomputed one.
    The partition id and offset are kept as columns of the stored table.
-3. Count rows per (partition, group). That table has at most
+3. Add up the rows of each (partition, group). That table has at most
    groups + partitions rows, because range partitions are contiguous.
 4. A prefix sum over that small table gives each slice's offset in its group.
 5. Join the small table back and add the offsets.
