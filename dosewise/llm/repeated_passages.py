@@ -30,7 +30,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dosewise.llm.suffixes import equal_prefixes, suffix_array
@@ -125,13 +125,20 @@ def _batch(columns: dict[str, list[np.ndarray]], kinds: dict[str, type]) -> pa.R
     return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64) if a.dtype == np.uint64 else a) for a in arrays], names=list(kinds))
 
 
-def _later(found: DataFrame, purpose: str) -> DataFrame:
-    """Rows (id, tie, start, n) of ``found`` whose ``segment`` an earlier row holds. Only minima are shuffled to find them."""
-    place = F.expr("cast(id as decimal(38,0)) * 10000000000000000000BD + tie * 10000000000BD + start").cast("decimal(38,0)")
-    placed = found.withColumn("place", place)
-    firsts = materialize(placed.groupBy("segment").agg(F.min("place").alias("first"), F.count("*").alias("rows")).where("rows > 1")
-                         .select("segment", "first"), purpose)
-    return placed.join(firsts, "segment").where("place > first").select("id", "tie", "start", "n")
+def _place() -> Column:
+    """Order of rows (id, tie, start) as one number, which Spark can take the minimum of without sorting."""
+    return F.expr("cast(id as decimal(38,0)) * 10000000000000000000BD + tie * 10000000000BD + start").cast("decimal(38,0)")
+
+
+def _firsts(found: DataFrame, purpose: str) -> DataFrame:
+    """For each ``segment`` in several rows of ``found``: the first row's place, the core and the number of later rows."""
+    return materialize(found.groupBy("segment").agg(F.min(_place()).alias("first"), F.min("core").alias("core"),
+                                                    (F.count("*") - 1).alias("later")).where("later > 0"), purpose)
+
+
+def _later(found: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Rows (id, tie, start, n) of ``found`` whose ``segment`` an earlier row holds."""
+    return found.join(firsts.select("segment", "first"), "segment").where(_place() > F.col("first")).select("id", "tie", "start", "n")
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
@@ -162,15 +169,16 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
             yield _batch(columns, kinds)
 
     found = materialize(texts.mapInArrow(find_segments, "id long, tie long, start int, n int, core long, segment long"), "segments")
-    copies = _later(found, "first-segments")
+    firsts = _firsts(found, "first-segments")
 
     cores = materialize(found.groupBy("core").agg(F.min("segment").alias("a"), F.max("segment").alias("b"), F.count("*").alias("rows"))
                         .where("a <> b").select(F.col("core").alias("hash"), "rows"), "shared-cores")
     shared = spark.sparkContext.broadcast(_filter(cores))
     # Copies of a segment are sorted once, so only different segments make a core crowded.
-    frequent = cores.where(F.col("rows") > CROWDED_ROWS).select(F.col("hash").alias("core"))
-    distinct = found.select("core", "segment").join(frequent, "core").distinct().groupBy(F.col("core").alias("hash")).count()
-    crowded = spark.sparkContext.broadcast(_filter(distinct.where(F.col("count") > CROWDED_ROWS)))
+    copies = firsts.groupBy(F.col("core").alias("hash")).agg(F.sum("later").alias("copies"))
+    different = F.col("rows") - F.coalesce("copies", F.lit(0))
+    frequent = cores.where(F.col("rows") > CROWDED_ROWS).join(copies, "hash", "left")
+    crowded = spark.sparkContext.broadcast(_filter(frequent.where(different > CROWDED_ROWS)))
 
     def cut_edges(batches):
         """Segments of shared cores as the bytes around the core; those of crowded cores string by string, as hashes."""
@@ -194,10 +202,10 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
                 names=["core", "before", "edges", "id", "tie", "start"])
 
     cut = materialize(texts.mapInArrow(cut_edges, "core long, before int, edges binary, id long, tie long, start int"), "edges")
-    strings = _later(cut.where("edges IS NULL").select("id", "tie", "start", F.lit(1).alias("n"), F.col("core").alias("segment")),
-                     "first-strings")
+    strings = cut.where("edges IS NULL").select("id", "tie", "start", F.lit(1).alias("n"), "core", F.col("core").alias("segment"))
     sorted_rows = cut.where("edges IS NOT NULL").repartition("core").sortWithinPartitions("core")
-    return copies.unionByName(strings).unionByName(sorted_rows.mapInArrow(_compare, "id long, tie long, start int, n int"))
+    later = _later(found, firsts).unionByName(_later(strings, _firsts(strings, "first-strings")))
+    return later.unionByName(sorted_rows.mapInArrow(_compare, "id long, tie long, start int, n int"))
 
 
 def _compare(batches):
