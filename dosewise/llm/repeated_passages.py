@@ -27,6 +27,7 @@ texts are ordered by a hash of the text; null ids come first.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,12 +43,28 @@ STARTS = 23
 CORE = LENGTH - STARTS + 1
 FILTER_BITS = 26
 CROWDED_ROWS = 10_000
+STRETCH_BYTES = 1 << 16
 SORTED_SYMBOLS = 500_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _OFFSET = np.uint64(127)
 
 
-def gram_hashes(raw: bytes) -> np.ndarray:
+def stretches(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Binary texts joined in stretches of about ``STRETCH_BYTES``, as many short texts cost more calls than work: row of
+    the first text, borders of the texts from 0 on, and their bytes. A text is never split."""
+    if not len(texts):
+        return
+    _, borders, data = texts.buffers()
+    borders = np.frombuffer(borders, np.int64 if pa.types.is_large_binary(texts.type) else np.int32)
+    borders = borders[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
+    row = 0
+    while row < len(texts):
+        end = max(row + 1, int(np.searchsorted(borders, borders[row] + STRETCH_BYTES, "right")) - 1)
+        yield row, borders[row:end + 1] - borders[row], np.frombuffer(data, np.uint8)[borders[row]:borders[end]]
+        row = end
+
+
+def gram_hashes(raw: np.ndarray) -> np.ndarray:
     """Hashes of all runs of ``GRAM`` bytes, from the hashes of their eight-byte words."""
     values = np.ndarray(len(raw) - 7, "<u8", raw, strides=(1,)) * _FACTOR
     values ^= values >> np.uint64(32)
@@ -59,8 +76,9 @@ def gram_hashes(raw: bytes) -> np.ndarray:
     return values
 
 
-def anchors(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Anchors in order: the first start of a string of ``LENGTH`` bytes that has it, its place and its hash.
+def anchors(grams: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchors in order: the first start of a string of ``LENGTH`` bytes that has it, the number of such starts, its
+    place and its hash. Strings over a border between texts are left out.
 
     The low bits of a hash make room for its distance from the start, so that a plain
     minimum finds the leftmost of the smallest.
@@ -70,10 +88,13 @@ def anchors(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         step = min(width, goal - width)
         best = np.minimum(best[:-step], best[step:] + np.uint64(step))
         width += step
-    places = (best & _OFFSET).astype(np.int64)
-    places += np.arange(len(places))
-    first = np.concatenate(([0], np.flatnonzero(places[1:] != places[:-1]) + 1))
-    return first, places[first], best[first] >> np.uint64(7)
+    inside = np.ones(len(best), bool)
+    inside[(borders[1:-1, None] - np.arange(1, LENGTH)).ravel()] = False
+    starts = np.flatnonzero(inside)
+    places = (best[starts] & _OFFSET).astype(np.int64) + starts
+    change = np.concatenate(([0], np.flatnonzero(places[1:] != places[:-1]) + 1))
+    first = starts[change]
+    return first, np.diff(change, append=len(starts)), places[change], best[first] >> np.uint64(7)
 
 
 def _mixed(*parts: np.ndarray) -> np.ndarray:
@@ -84,10 +105,9 @@ def _mixed(*parts: np.ndarray) -> np.ndarray:
     return values
 
 
-def segments(grams: np.ndarray, passes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def segments(grams: np.ndarray, borders: np.ndarray, passes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Segments among the anchors that pass a filter: first start, number of starts, core's place, core's hash."""
-    first, places, hashes = anchors(grams)
-    count = np.diff(first, append=len(grams) - LENGTH + GRAM)
+    first, count, places, hashes = anchors(grams, borders)
     kept = holds(passes, hashes)
     first, places, end = first[kept], places[kept], (first + count)[kept]
     # Starts further than STARTS before their anchor use a core that lies nearer to them.
@@ -120,11 +140,6 @@ def _filter(hashes: DataFrame) -> np.ndarray:
     return table.view(np.uint64)
 
 
-def _batch(columns: dict[str, list[np.ndarray]], kinds: dict[str, type]) -> pa.RecordBatch:
-    arrays = [np.concatenate([np.zeros(0, kind), *columns[name]]) for name, kind in kinds.items()]
-    return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64) if a.dtype == np.uint64 else a) for a in arrays], names=list(kinds))
-
-
 def _place() -> Column:
     """Order of rows (id, tie, start) as one number, which Spark can take the minimum of without sorting."""
     return F.expr("cast(id as decimal(38,0)) * 10000000000000000000BD + tie * 10000000000BD + start").cast("decimal(38,0)")
@@ -148,7 +163,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
 
     def find_anchors(batches):
         for batch in batches:
-            found = [anchors(gram_hashes(text.as_py()))[2] for text in batch.column(0)]
+            found = [anchors(gram_hashes(raw), borders)[3] for _, borders, raw in stretches(batch.column(0))]
             hashes, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts, pa.int64())], names=["hash", "n"])
 
@@ -156,17 +171,17 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     repeated = spark.sparkContext.broadcast(_filter(counted.where("n > 1")))
 
     def find_segments(batches):
-        kinds = {"id": np.int64, "tie": np.int64, "start": np.int32, "n": np.int32, "core": np.uint64, "segment": np.uint64}
         for batch in batches:
-            columns = {name: [] for name in kinds}
-            for name, tie, text in zip(*batch.columns):
-                grams = gram_hashes(text.as_py())
-                start, count, place, core = segments(grams, repeated.value)
+            for row, borders, raw in stretches(batch.column(2)):
+                grams = gram_hashes(raw)
+                start, count, place, core = segments(grams, borders, repeated.value)
                 segment = _mixed(string_hashes(grams, start, count), count * LENGTH + place - start)
-                for column, values in zip(columns.values(), (np.full(len(start), name.as_py()), np.full(len(start), tie.as_py()),
-                                                             start.astype(np.int32), count.astype(np.int32), core, segment)):
-                    column.append(values)
-            yield _batch(columns, kinds)
+                text = np.searchsorted(borders, start, "right") - 1
+                names = batch.select([0, 1]).take(pa.array(row + text))
+                yield pa.RecordBatch.from_arrays(
+                    [*names.columns, pa.array((start - borders[text]).astype(np.int32)), pa.array(count.astype(np.int32)),
+                     pa.array(core.view(np.int64)), pa.array(segment.view(np.int64))],
+                    names=["id", "tie", "start", "n", "core", "segment"])
 
     found = materialize(texts.mapInArrow(find_segments, "id long, tie long, start int, n int, core long, segment long"), "segments")
     firsts = _firsts(found, "first-segments")
@@ -185,16 +200,20 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
         for batch in batches:
             best: dict[tuple, tuple] = {}
             strings = []
-            for name, tie, text in zip(*(column.to_pylist() for column in batch.columns)):
-                grams = gram_hashes(text)
-                start, count, place, core = segments(grams, repeated.value)
+            names, ties = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            for row, borders, raw in stretches(batch.column(2)):
+                grams, joined = gram_hashes(raw), raw.tobytes()
+                start, count, place, core = segments(grams, borders, repeated.value)
+                text = np.searchsorted(borders, start, "right") - 1
                 single = holds(crowded.value, core)
-                for first, n, at, key in zip(*(a[holds(shared.value, core) & ~single].tolist() for a in (start, count, place, core))):
-                    key, row = (key, at - first, text[first:at] + text[at + CORE:first + n - 1 + LENGTH]), (name, tie, first)
-                    best[key] = min(row, best.get(key, row))
-                for first, n in zip(start[single].tolist(), count[single].tolist()):
-                    each = np.arange(first, first + n)
-                    strings += [(key, None, None, name, tie, i) for key, i in zip(string_hashes(grams, each).tolist(), each.tolist())]
+                edged = holds(shared.value, core) & ~single
+                for first, n, at, key, i, border in zip(*(a[edged].tolist() for a in (start, count, place, core, row + text, borders[text]))):
+                    key = key, at - first, joined[first:at] + joined[at + CORE:first + n - 1 + LENGTH]
+                    place_of = names[i], ties[i], first - border
+                    best[key] = min(place_of, best.get(key, place_of))
+                for first, n, i, border in zip(*(a[single].tolist() for a in (start, count, row + text, borders[text]))):
+                    hashes = string_hashes(grams, np.arange(first, first + n)).tolist()
+                    strings += [(key, None, None, names[i], ties[i], first - border + k) for k, key in enumerate(hashes)]
             rows = list(zip(*[key + row for key, row in best.items()], *strings)) or [()] * 6
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.array(rows[0], np.uint64).view(np.int64)),
