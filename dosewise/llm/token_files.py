@@ -8,7 +8,8 @@ by new symbols again and again. A block stores
 * ``expansions``: how many ids each new symbol stands for (uint32), so a reader can
   find any document by running sums and decode that stretch alone;
 * ``symbols``: what is left of the sequence (uint32);
-* ``doc_ids`` and ``lengths``: its documents and their numbers of ids.
+* ``doc_ids`` and ``lengths``: its documents and their numbers of ids;
+* ``shard_start``: how many ids its shard holds before it.
 
 Blocks are rows of a Parquet table, ordered by ``shard`` and ``block``, so any store
 that Spark writes to can hold them.
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 END_ID = 1
 BLOCK_IDS = 1 << 20
 MOST_KNOWN_WORDS = 400_000
-BLOCK_SCHEMA = ("shard int, block int, first_symbol long, rules binary, expansions binary, symbols binary, "
+BLOCK_SCHEMA = ("shard int, block int, shard_start long, first_symbol long, rules binary, expansions binary, symbols binary, "
                 "doc_ids array<long>, lengths array<long>")
 
 
@@ -147,14 +148,14 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, id_c
 
     def write(batches):
         encoder = WordEncoder(tokenizer_file)
-        shard, number, held, names, size = TaskContext.get().partitionId(), 0, [], [], 0
+        shard, number, before, held, names, size = TaskContext.get().partitionId(), 0, 0, [], [], 0
 
         def block():
             ids = np.concatenate(held)
             rules, expansions, symbols = compress(ids, encoder.vocabulary)
-            row = [[shard], [number], [encoder.vocabulary], [rules.tobytes()], [expansions.tobytes()], [symbols.tobytes()],
+            row = [[shard], [number], [before], [encoder.vocabulary], [rules.tobytes()], [expansions.tobytes()], [symbols.tobytes()],
                    [names], [[len(part) for part in held]]]
-            kinds = [pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+            kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), *[pa.binary()] * 3, *[pa.list_(pa.int64())] * 2]
             return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(row, kinds)],
                                               names=[f.split()[0] for f in BLOCK_SCHEMA.split(", ")])
 
@@ -167,7 +168,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, id_c
                     size += len(held[-1])
                     if size >= block_ids:
                         yield block()
-                        number, held, names, size = number + 1, [], [], 0
+                        number, before, held, names, size = number + 1, before + size, [], [], 0
         if held:
             yield block()
 
@@ -179,15 +180,15 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, id_c
 
 def read_token_files(spark: SparkSession, path: str, id_column: str = "doc_id") -> DataFrame:
     """One row per stored document: id, ``start`` (ids of all documents before it), ``n_tokens``, ``ids_crc32`` and
-    ``ids`` (little-endian uint32)."""
+    ``ids`` (little-endian uint32).
+
+    Blocks stay where they are read: only the shards' places are sent to them, one row for each task that wrote.
+    """
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)
-    sizes = blocks.select("shard", "block", F.expr("aggregate(lengths, 0L, (a, b) -> a + b)").alias("n"))
-    shards = sizes.groupBy("shard").agg(F.sum("n").alias("n"))
+    shards = blocks.groupBy("shard").agg(F.sum(F.expr("aggregate(lengths, 0L, (a, b) -> a + b)")).alias("n"))
     before = shards.select("shard", F.coalesce(F.sum("n").over(
         Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("earlier_shards"))
-    inside = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (sizes.withColumn("earlier_blocks", F.coalesce(F.sum("n").over(inside), F.lit(0))).join(before, "shard")
-              .select("shard", "block", (F.col("earlier_shards") + F.col("earlier_blocks")).alias("start")))
+    placed = blocks.join(F.broadcast(before), "shard").withColumn("start", F.col("earlier_shards") + F.col("shard_start"))
 
     def decode(batches):
         for batch in batches:
@@ -201,5 +202,5 @@ def read_token_files(spark: SparkSession, path: str, id_column: str = "doc_id")
                      pa.array(row["lengths"], pa.int64()), pa.array(map(zlib.crc32, parts), pa.int64()), pa.array(parts, pa.binary())],
                     names=["id", "start", "n_tokens", "ids_crc32", "ids"])
 
-    return (blocks.join(starts, ["shard", "block"])
+    return (placed.select("start", "first_symbol", "rules", "symbols", "doc_ids", "lengths")
             .mapInArrow(decode, "id long, start long, n_tokens long, ids_crc32 long, ids binary").withColumnRenamed("id", id_column))
