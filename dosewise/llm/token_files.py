@@ -89,23 +89,22 @@ def compress(ids: np.ndarray, first_symbol: int, least_gain: float = 0.01) -> tu
     sequence = ids.astype(np.uint64)
     rules, expansions = [np.zeros((0, 2), np.uint32)], np.zeros(0, np.int64)
     while len(sequence) > 2:
-        pairs, which, counts = np.unique(sequence[:-1] << np.uint64(32) | sequence[1:], return_inverse=True, return_counts=True)
-        frequent = np.flatnonzero(counts >= max(8, counts.max() // 8))
-        if not len(frequent):
+        neighbours = sequence[:-1] << np.uint64(32) | sequence[1:]
+        pairs, counts = np.unique(neighbours, return_counts=True)
+        chosen = pairs[counts >= max(8, counts.max() // 8)]
+        if not len(chosen):
             break
-        symbol = np.zeros(len(pairs), np.uint64)
-        symbol[frequent] = np.arange(len(frequent), dtype=np.uint64) + np.uint64(first_symbol + len(expansions))
-        at = np.flatnonzero(symbol[which])
+        which = np.minimum(np.searchsorted(chosen, neighbours), len(chosen) - 1)
+        at = np.flatnonzero(chosen[which] == neighbours)
         # Of overlapping pairs, every second one in a run of neighbours is replaced.
         fresh = np.concatenate(([True], np.diff(at) > 1))
         run_start = np.maximum.accumulate(np.where(fresh, np.arange(len(at)), 0))
         at = at[(np.arange(len(at)) - run_start) % 2 == 0]
-        chosen = pairs[frequent]
         parts = np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], 1)
         known = np.concatenate([np.ones(first_symbol, np.int64), expansions])
+        sequence[at] = which[at].astype(np.uint64) + np.uint64(first_symbol + len(expansions))
         expansions = np.concatenate([expansions, known[parts.astype(np.int64)].sum(1)])
         rules.append(parts.astype(np.uint32))
-        sequence[at] = symbol[which[at]]
         before = len(sequence)
         sequence = np.delete(sequence, at + 1)
         if before - len(sequence) < least_gain * before:
