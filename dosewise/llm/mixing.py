@@ -38,6 +38,8 @@ def source_targets(totals: DataFrame, weights=WEIGHTS, share: float = SHARE, mos
     Sources weigh in name order, null last. A source's target stops at ``most`` times
     its size and the others share the excess by weight: with sources ordered by size
     over weight, the level at which all others are filled follows from running sums.
+    It is the first level that its source can take, and the largest: later ones count
+    sources as full that are not.
     """
     by_name = Window.orderBy(F.asc_nulls_last("source"))
     by_ratio = Window.orderBy(F.col("most") / F.col("weight"), F.asc_nulls_last("source"))
@@ -49,7 +51,7 @@ def source_targets(totals: DataFrame, weights=WEIGHTS, share: float = SHARE, mos
     still = F.sum("weight").over(by_ratio.rowsBetween(Window.currentRow, Window.unboundedFollowing))
     budget = F.lit(float(share)) * F.sum("source_size").over(everything)
     table = table.withColumn("level", (budget - before) / still)
-    fits = F.min(F.when(F.col("level") * F.col("weight") <= F.col("most"), F.col("level"))).over(everything)
+    fits = F.max(F.when(F.col("level") * F.col("weight") <= F.col("most"), F.col("level"))).over(everything)
     return table.withColumn("target", F.least(F.coalesce(fits * F.col("weight"), F.col("most")), F.col("most"))) \
         .select("source", "source_size", "target")
 

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from dosewise.llm.mixing import mix_amounts, mix_documents
+from dosewise.llm.mixing import mix_amounts, mix_documents, source_targets
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -66,6 +66,18 @@ def test_mixed_documents_hold_the_words_taken(spark, rows):
     assert dict(words) == {i: n for i, n in amounts.items() if n}
 
 
+@pytest.mark.parametrize("sizes", [
+    {f"s{i:02}": 1000 for i in range(20)},
+    {f"s{i:02}": 9500 if i == 0 else 1000 for i in range(20)},
+    {f"s{i:02}": 100 * i for i in range(20)} | {None: 1000},
+], ids=["equal", "one large", "growing"])
+def test_targets_use_the_whole_budget(spark, sizes):
+    totals = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+    found = {r.source: r.target for r in source_targets(totals).collect()}
+    assert found == pytest.approx(plain_targets(sizes))
+    assert sum(found.values()) == pytest.approx(1.5 * sum(sizes.values()))
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mix_amounts(empty).count() == 0 and mix_documents(empty).count() == 0

@@ -39,6 +39,13 @@ def test_stages_take_effect(spark, folder):
     assert set(ids["mixing"]) <= set(ids["decontamination"]) - {302}
 
 
+def test_mix_of_many_sources_holds_its_budget(spark):
+    rows = [(i, "some plain words " * (1 + i % 9), f"s{i % 20}") for i in range(1000)]
+    mixed = dict(corpus_pipeline.STAGES)["mixing"](spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "")
+    words = sum(len(text.split()) for _, text, _ in rows)
+    assert sum(len(r.text.split()) for r in mixed.collect()) == pytest.approx(1.5 * words, rel=0.001)
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no vocabulary files")
 def test_whole_run(spark, folder):
     rows = corpus_pipeline.run(spark, folder).orderBy("start").collect()
