@@ -21,7 +21,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dosewise.llm.columns import per_text
@@ -178,21 +178,22 @@ def keep_one_of_each_group(documents: DataFrame, id_column: str = "doc_id", text
                            shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents without near duplicates: of each group, the one with the smallest id stays, once.
 
-    Columns are kept as they are. Only the ids of what leaves are joined back; an id that several rows share is
-    settled by fingerprint.
+    Columns are kept as they are. A row is known by its id and its text's checksum, so rows that share an id, or
+    have none, are told apart; rows without an id come last in their group. Only the rows that leave are joined back.
     """
-    marked = materialize(documents.select(F.col(id_column).alias("id"), fingerprints(shingle)(F.col(text_column)).fp.alias("fp")),
-                         "fingerprints")
-    stays = F.col("id").eqNullSafe(F.col("component_id"))
+    def row(id_value: Column, text: Column) -> Column:
+        return F.struct(id_value.isNull().alias("unnamed"), id_value.alias("id"), F.md5(text).alias("checksum"))
+
+    marked = materialize(documents.select(row(F.col(id_column), F.col(text_column)).alias("id"),
+                                          fingerprints(shingle)(F.col(text_column)).fp.alias("fp")), "fingerprints")
     leaving = (marked.join(_components(marked, max_bits), "fp").groupBy("id")
-               .agg(F.min(F.when(stays, F.col("fp"))).alias("fp"), F.count("*").alias("n_rows"))
-               .where("fp IS NULL OR n_rows > 1").select("id", "fp"))
+               .agg(F.max(F.col("id") == F.col("component_id")).alias("stays"), F.count("*").alias("n_rows"))
+               .where("NOT stays OR n_rows > 1").select("id", "stays"))
     leaving = materialize(leaving, "leaving-documents")
     whole = documents.select(F.struct("*").alias("document"))
-    same_id = F.col(f"document.{id_column}").eqNullSafe(F.col("id"))
-    once = whole.join(leaving, same_id, "left_anti").select("document.*")
-    repeated = leaving.where("fp IS NOT NULL")
+    same_row = row(F.col(f"document.{id_column}"), F.col(f"document.{text_column}")) == F.col("id")
+    once = whole.join(leaving, same_row, "left_anti").select("document.*")
+    repeated = leaving.where("stays")
     if repeated.isEmpty():
         return once
-    found = whole.join(repeated, same_id).where(fingerprints(shingle)(F.col(f"document.{text_column}")).fp == F.col("fp"))
-    return once.union(found.dropDuplicates(["id"]).select("document.*"))
+    return once.union(whole.join(repeated, same_row).dropDuplicates(["id"]).select("document.*"))

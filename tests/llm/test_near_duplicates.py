@@ -83,6 +83,17 @@ def test_one_document_of_each_group_stays(spark, texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(groups))
 
 
+def test_rows_with_one_id_or_none_are_told_apart(spark):
+    """Made-up texts: unrelated ones without id or under one id stay, their copies leave."""
+    rng = random.Random(3)
+    texts = [" ".join(str(rng.random()) for _ in range(30)) for _ in range(12)]
+    kept = [(None, text) for text in texts[:5]] + [(7, text) for text in texts[5:9]] + [(i, texts[i]) for i in (9, 10, 11)]
+    copies = [(None, texts[0]), (None, texts[0]), (None, texts[9]), (7, texts[5]), (8, texts[6]), (12, texts[10])]
+    documents = spark.createDataFrame(kept + copies, "doc_id long, text string")
+    found = [tuple(r) for r in keep_one_of_each_group(documents).collect()]
+    assert sorted(found, key=str) == sorted(kept, key=str)
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicate_groups(empty).count() == 0
