@@ -93,6 +93,22 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _judged(documents, held_out, toxicity(model), 0.7)
 
 
+def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None, limit: int = 512) -> DataFrame:
+    """UTF-8 length and number of tokens of every document, and whether it holds more than ``limit`` tokens."""
+    from dosewise.llm.token_counts import with_token_counts
+
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = with_token_counts(read_table(spark, folder, "documents").select("doc_id", "text"), file)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item's words best."""
+    from dosewise.llm.lexical_search import rank_documents
+
+    return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
 def _judged(documents: DataFrame, held_out: Column, scored: Callable[[Column], Column], threshold: float) -> DataFrame:
     rows = documents.select("doc_id", held_out.alias("held_out"), scored(F.col("text")).score.alias("score"))
     return rows.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
