@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .functions.dates import DEFAULT_MONTH
-from .operators import audits, distributions, packs, trends, variation
+from .operators import audits, coverage, distributions, packs, switches, trends, variation
 from .operators import catalogue as cat_ops
 from .operators import catalogue_queries as catq
 from .operators import filters, merge, opportunities as opp, savings as sv
@@ -90,9 +90,10 @@ def savings_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sv.savings_by_product(_sources(load_tables(spark, tables_dir)), MONTH)
 
 
-def savings_for_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Savings of the buyer group 64U against its own benchmark."""
-    return sv.savings_for_entity(_sources(load_tables(spark, tables_dir)), "64U", MONTH)
+def savings_for_entity(spark: SparkSession, tables_dir: str, entity: str | None = None) -> DataFrame:
+    """Savings of one buyer group or practice against its own benchmark; by default of the first group with savings."""
+    src = _sources(load_tables(spark, tables_dir))
+    return sv.savings_for_entity(src, entity or sv.first_entity(src, MONTH) or "", MONTH)
 
 
 # ------------------------------------------------------------ opportunities
@@ -492,3 +493,32 @@ def monthly_savings_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_dir(spark, "savings-history")
     history.write_savings_history(_sources(load_tables(spark, tables_dir)), path)
     return opp.monthly_savings_totals(history.read_savings_history(spark, path))
+
+
+# ------------------------------------------------------- advice and coverage
+
+def switch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which products each buyer group should switch to which cheaper equivalents."""
+    t = load_tables(spark, tables_dir)
+    return switches.switch_plan(_sources(t), t.bnf, MONTH)
+
+
+def savings_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why each month's savings exist, per buyer group."""
+    return switches.savings_causes(_sources(load_tables(spark, tables_dir)))
+
+
+def switches_made(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What buyer groups' changed choices save compared with a year before."""
+    return switches.switches_made(_sources(load_tables(spark, tables_dir)))
+
+
+def savings_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much spending the savings analysis covers, and why the rest is left out."""
+    t = load_tables(spark, tables_dir)
+    return coverage.savings_coverage(t.prescribing, t.substitutions, t.practices)
+
+
+def spend_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why each buyer group's spending changed from month to month."""
+    return coverage.spend_change_drivers(load_tables(spark, tables_dir).prescribing)

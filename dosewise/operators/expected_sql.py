@@ -17,6 +17,8 @@ _ROWS = ("accepted_pairs", "comparable_rows")
 _TOP = _SAVINGS + ("top_rows",)
 _PRODUCTS = ("products",)
 _OFF = ("products", "off_tariff")
+_ALL_MONTHS = ("accepted_pairs", "classified_rows")
+_SWITCHES = _ALL_MONTHS + ("switch_rows",)
 
 CHAINS = {
     "scan_month": ("scan_month",),
@@ -91,6 +93,11 @@ CHAINS = {
     "savings_by_practice": _SAVINGS + ("savings_by_practice",),
     "savings_by_ccg": _SAVINGS + ("savings_by_ccg",),
     "savings_by_product": _SAVINGS + ("savings_by_product",),
+    "switch_plan": _SWITCHES + ("switch_plan",),
+    "savings_causes": _SWITCHES + ("savings_causes",),
+    "switches_made": _ALL_MONTHS + ("switches_made",),
+    "savings_coverage": _ALL_MONTHS + ("savings_coverage",),
+    "spend_change_drivers": ("spend_change_drivers",),
 }
 
 

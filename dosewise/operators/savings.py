@@ -47,26 +47,38 @@ class SavingsSources:
     tariff: DataFrame
 
 
-def comparable_rows(src: SavingsSources, month=DEFAULT_MONTH, cost_field: str = "net_cost",
-                    setting: int = 4, patterns=EXCLUDED_CODE_PATTERNS,
-                    entity: str | None = None) -> DataFrame:
-    """Rows that take part in price comparison, with ``g``, ``cost`` and ``price``.
+STORED_CODE = "stored_code"
 
+
+def priced_rows(src: SavingsSources, month=DEFAULT_MONTH, cost_field: str = "net_cost",
+                setting: int = 4, patterns=EXCLUDED_CODE_PATTERNS,
+                entity: str | None = None) -> DataFrame:
+    """Rows of standard practices with a code that isn't excluded, with ``g`` (null if
+    the code has no generic equivalent), ``cost`` and ``price``.
+
+    ``bnf_code`` is the merged code and ``stored_code`` the one on the row.
     ``month=None`` keeps every month. ``entity`` narrows the rows to one buyer
     group or practice (which then also narrows its benchmark).
     """
-    rows = merged_month(src.facts, src.substitutions, month)
+    facts = src.facts.withColumn(STORED_CODE, F.col("bnf_code"))
+    rows = merged_month(facts, src.substitutions, month, (STORED_CODE,))
     rows = standard_practice_rows(rows, src.practices, setting)
     rows = exclude_codes(rows, patterns)
     if entity is not None:
         rows = restrict_entity(rows, entity)
-    return (rows.select("month", "practice", "pct", "bnf_code",
+    return (rows.select("month", "practice", "pct", "bnf_code", STORED_CODE,
                         generic_code("bnf_code").alias(GENERIC),
                         F.col(cost_field).cast("double").alias("cost"), "quantity")
-            .where(F.col(GENERIC).isNotNull())
             .withColumn("price", unit_price("cost", "quantity")))
 
 
+def comparable_rows(src: SavingsSources, month=DEFAULT_MONTH, cost_field: str = "net_cost",
+                    setting: int = 4, patterns=EXCLUDED_CODE_PATTERNS,
+                    entity: str | None = None) -> DataFrame:
+    """The priced rows that have a generic code and so take part in price comparison."""
+    return priced_rows(src, month, cost_field, setting, patterns, entity).where(F.col(GENERIC).isNotNull())
+
+
 def code_totals(rows: DataFrame) -> DataFrame:
     """One row per (month, practice, pct, g, code) with sums of cost, quantity
     and row prices, and the number of rows that have a price."""
@@ -79,11 +91,13 @@ def practice_mean_benchmark(totals: DataFrame, q: float = 0.1) -> DataFrame:
     """Per (month, g): percentile q of the practices' unweighted mean row price.
 
     ``totals`` is any reduction carrying month, practice, g, price_sum and
-    price_count (code totals or group totals).
+    price_count (code totals or group totals). A practice adds one number to a
+    group, so the built-in exact percentile holds a few bytes a practice at most.
     """
     means = totals.groupBy("month", "practice", GENERIC).agg(
         ratio(F.sum("price_sum"), F.sum("price_count")).alias("mean_price"))
-    return exact_percentiles(means, ["month", GENERIC], "mean_price", {"lowest_decile": q}).drop("n")
+    return (means.where(F.col("mean_price").isNotNull()).groupBy("month", GENERIC)
+            .agg(F.percentile("mean_price", F.lit(float(q))).alias("lowest_decile")))
 
 
 def row_benchmark(rows: DataFrame, q: float = 0.1) -> DataFrame:
@@ -214,6 +228,14 @@ def savings_at_level(src: SavingsSources, level: str, month=DEFAULT_MONTH,
     raise ValueError(f"unknown level {level!r}")
 
 
+def first_entity(src: SavingsSources, month=DEFAULT_MONTH) -> str | None:
+    """The buyer group that sorts first among those with savings in the month; None without any."""
+    priced = comparable_rows(src, month)
+    # A group has savings on a code if anybody has a price for it.
+    with_benchmark = priced.where(F.col("price").isNotNull()).select(GENERIC).distinct()
+    return priced.join(with_benchmark, GENERIC, "left_semi").agg(F.min("pct")).first()[0]
+
+
 ENTITY_COLUMNS = ("practice", "pct", "bnf_code", "category", "lowest_decile", "quantity",
                   "price_per_dose", "possible_savings")
 

@@ -1,5 +1,8 @@
--- Buyer group 64U against a benchmark from its own practices only.
-, entity_rows AS (SELECT * FROM rows WHERE pct = '64U'),
+-- The first buyer group with savings, against a benchmark from its own practices only.
+, entity_rows AS (
+  SELECT * FROM rows
+  WHERE pct = (SELECT min(pct) FROM rows WHERE g IN (SELECT g FROM rows WHERE price IS NOT NULL))
+),
 entity_means AS (SELECT practice, g, avg(price) AS mean_price FROM entity_rows GROUP BY practice, g),
 entity_bench AS (
   SELECT g, quantile_cont(mean_price, 0.1) AS lowest_decile
