@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.codes import GENERIC
+from ..functions.codes import GENERIC, strip_ws
 from ..functions.prices import ratio, unit_price
 from .catalogue import Catalogue, coded_products, product_amp_bridge
 from .filters import scan_month
+from .merge import resolve_substitutions
 from .packs import whole_pack_prices
 from .savings import SavingsSources, code_totals, comparable_rows
 
@@ -62,3 +63,23 @@ def single_supplier_hikes(facts: DataFrame, cat: Catalogue, rise: float = 3.0) -
             .where((F.col("previous_price") > 0)
                    & (F.col("price") > (1 + rise) * F.col("previous_price")))
             .select("bnf_code", "month", "previous_price", "price"))
+
+
+def audit_substitutions(sheet: DataFrame, facts: DataFrame) -> DataFrame:
+    """What becomes of each row of the substitution sheet, and how much prescribing it concerns.
+
+    ``outcome`` is 'merged', 'code already used' (approved, but an earlier approved row holds one of its codes) or 'not
+    approved'. Rows and cost are those stored under the code to merge, whatever the outcome. Only prescribing of codes on
+    the sheet is counted, so what is joined back is one row per such code.
+    """
+    accepted = resolve_substitutions(sheet).select("row_id", F.lit(True).alias("accepted"))
+    rows = sheet.select("row_id", "really_equivalent", *[strip_ws(c).alias(c) for c in ("source_code", "code_to_merge")])
+    concerned = (facts.join(rows.select(F.col("code_to_merge").alias("bnf_code")).distinct(), "bnf_code", "left_semi")
+                 .groupBy(F.col("bnf_code").alias("code_to_merge"))
+                 .agg(F.count("*").alias("row_count"), F.sum("net_cost").alias("net_cost")))
+    outcome = (F.when(F.col("accepted"), "merged").when(F.col("really_equivalent") == "Y", "code already used")
+               .otherwise("not approved"))
+    return (rows.join(accepted, "row_id", "left").join(concerned, "code_to_merge", "left")
+            .select(F.col("row_id").alias("sheet_row"), "source_code", "code_to_merge", outcome.alias("outcome"),
+                    F.coalesce("row_count", F.lit(0)).alias("row_count"), F.coalesce("net_cost", F.lit(0.0)).alias("net_cost"))
+            .orderBy("sheet_row"))

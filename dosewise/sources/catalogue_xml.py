@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
+from .sheets import merge_split_tables
 
 ROW_TAGS = {"vmp": "VMP", "amp": "AMP", "vmpp": "VMPP", "ampp": "AMPP"}
 LOOKUP_SECTIONS = ("SUPPLIER", "UNIT_OF_MEASURE", "ONT_FORM_ROUTE", "AVAILABILITY_RESTRICTION")
@@ -45,10 +46,7 @@ def read_xml_lookups(spark: SparkSession, paths, sections=LOOKUP_SECTIONS) -> Da
         rows = _reader(spark, section, info).load(paths)
         parts.append(rows.select(F.inline("INFO")).select(
             F.lit(section).alias("lookup"), F.col("CD").alias("cd"), F.col("DESC").alias("desc")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return merge_split_tables(parts)
 
 
 def load_catalogue_release(spark: SparkSession, files: dict) -> dict[str, DataFrame]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from dosewise.operators.distributions import histogram
 from dosewise.operators.merge import resolve_substitutions
-from dosewise.sources.sheets import merge_split_tables, read_crosswalk_csv, read_substitutions_csv
+from dosewise.sources.sheets import merge_split_tables, read_crosswalk_csv, read_sheet, read_substitutions_csv
 
 
 def test_substitution_sheet_round_trip(spark, scratch):
@@ -34,6 +34,19 @@ def test_crosswalk_round_trip(spark, scratch):
     assert got == [(1, "0101010A0AAAAAA", 21000000000000101), (2, "0101010A0AAABAB", 21000000000000102)]
 
 
+def test_rows_are_numbered_through_all_files(spark, scratch):
+    """A later file that is larger than the first ones is still last, and a cell may hold a line break."""
+    number = 0
+    for name, rows in (("a", 2), ("b", 1), ("c", 3000), ("d", 5)):
+        with open(os.path.join(scratch, f"{name}.csv"), "w") as f:
+            f.write("code,note\n")
+            for _ in range(rows):
+                number += 1
+                f.write(f'" {number}\t","two\nlines"\n')
+    got = read_sheet(spark, scratch, {0: "code", "missing": "none"}).orderBy("row_id").collect()
+    assert [(r.row_id, r.code, r.none) for r in got] == [(i, f" {i}\t", None) for i in range(1, number + 1)]
+
+
 def test_merge_split_tables(spark):
     a = spark.createDataFrame([(1, "x")], "id long, name string")
     b = spark.createDataFrame([("y", 2, 7)], "name string, id long, extra long")
