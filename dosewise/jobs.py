@@ -9,6 +9,7 @@ of the operators; call the operators directly to change parameters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .functions.dates import DEFAULT_MONTH
 from .operators import audits, coverage, distributions, packs, switches, trends, variation
@@ -16,7 +17,7 @@ from .operators import catalogue as cat_ops
 from .operators import catalogue_queries as catq
 from .operators import filters, merge, opportunities as opp, savings as sv
 from .plans import history, report
-from .session import new_work_dir
+from .session import materialize, new_work_dir
 from .sources.sinks import export_csv
 from .sources.tables import Tables, load_tables
 
@@ -522,3 +523,31 @@ def savings_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def spend_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Why each buyer group's spending changed from month to month."""
     return coverage.spend_change_drivers(load_tables(spark, tables_dir).prescribing)
+
+
+def off_tariff_overcharging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every month, volatile off-tariff codes, what practices overpay on them, and their suppliers."""
+    t = load_tables(spark, tables_dir)
+    return variation.off_tariff_overcharging(_sources(t), cat_ops.catalogue_from(t))
+
+
+def uncoded_equivalents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Savings on products that only the dictionary groups together."""
+    t = load_tables(spark, tables_dir)
+    return sv.uncoded_equivalents(_sources(t), cat_ops.catalogue_from(t), MONTH)
+
+
+def ccg_savings_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per buyer group, total savings by minimum saving, with a fitted decay curve."""
+    return opp.savings_curves(_practice_savings(spark, tables_dir))
+
+
+def report_savings_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The enriched buyer-group report of every month, also exported as one CSV per month."""
+    t = load_tables(spark, tables_dir)
+    path = new_work_dir(spark, "savings-history")
+    history.write_savings_history(_sources(t), path)
+    rows = report.report_by_month(history.read_savings_history(spark, path), t.bnf, t.substitutions, cat_ops.catalogue_from(t))
+    stored = materialize(rows, "monthly-report")
+    report.export_months(stored, new_work_dir(spark, "monthly-reports"))
+    return stored.orderBy("month", F.desc("possible_savings"), "pct", "bnf_code")

@@ -208,9 +208,18 @@ def supplier_counts(cat: Catalogue, codes: DataFrame) -> DataFrame:
     ``codes`` has a ``bnf_code`` column. A pair is a product on one of the codes
     and a supplier product of the same generic whose supplier is known.
     """
+    return (_supplier_pairs(cat, codes).groupBy("supplier").agg(F.count(F.lit(1)).alias("count"))
+            .orderBy(F.desc("count"), F.asc("supplier")))
+
+
+def suppliers_by_code(cat: Catalogue, codes: DataFrame) -> DataFrame:
+    """(bnf_code, suppliers): the sorted names of each code's suppliers, joined by '; '. Codes without any are left out."""
+    return _supplier_pairs(cat, codes).groupBy("bnf_code").agg(
+        F.array_join(F.array_sort(F.collect_set("supplier")), "; ").alias("suppliers"))
+
+
+def _supplier_pairs(cat: Catalogue, codes: DataFrame) -> DataFrame:
     suppliers = lookup_section(cat.lookups, "SUPPLIER", "supplier").withColumnRenamed("cd", "suppcd")
     chosen = (c.coded_products(cat).join(codes.select("bnf_code").distinct(), "bnf_code", "left_semi")
-              .select("dmdid", "vpid"))
-    pairs = chosen.join(cat.amp.select("apid", "vpid", "suppcd"), "vpid").join(suppliers, "suppcd")
-    return (pairs.groupBy("supplier").agg(F.count(F.lit(1)).alias("count"))
-            .orderBy(F.desc("count"), F.asc("supplier")))
+              .select("bnf_code", "vpid"))
+    return chosen.join(cat.amp.select("apid", "vpid", "suppcd"), "vpid").join(suppliers, "suppcd")

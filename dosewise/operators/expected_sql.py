@@ -97,6 +97,8 @@ CHAINS = {
     "savings_causes": _SWITCHES + ("savings_causes",),
     "switches_made": _ALL_MONTHS + ("switches_made",),
     "savings_coverage": _ALL_MONTHS + ("savings_coverage",),
+    "off_tariff_overcharging": _ALL_MONTHS + ("month_benchmarks", "products_tail", "off_tariff_overcharging"),
+    "uncoded_equivalents": _ALL_MONTHS + ("products_tail", "uncoded_equivalents"),
     "spend_change_drivers": ("spend_change_drivers",),
 }
 

@@ -6,6 +6,8 @@ several of them (persist it when it is reused).
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -159,6 +161,29 @@ def decay_fit(sweep: DataFrame) -> DataFrame:
                       (r * r).alias("r2"))
 
 
+def savings_curves(savings: DataFrame, thresholds=DEFAULT_THRESHOLDS, entity: str = "pct") -> DataFrame:
+    """Per entity, total savings at or above each threshold, with the curve that fits them best.
+
+    The curve is floor + drop * exp(-rate * threshold), floor and drop at least 0, rate from 0.0001 to 1: ``floor`` is
+    the level at which savings settle once small ones are ignored. Entities are reduced to one row of totals each before
+    the fit, which runs on Arrow batches of them.
+    """
+    ts = [float(t) for t in thresholds]
+    saving = F.col("possible_savings")
+    sums = F.array(*[F.coalesce(F.sum(F.when(saving >= t, saving)), F.lit(0.0)) for t in ts])
+
+    def fit(totals: pa.Array) -> pa.Array:
+        y = np.array(totals.to_pylist(), float).reshape(-1, len(ts))
+        return pa.StructArray.from_arrays([pa.array(v) for v in fits.decay_curves(np.array(ts), y)], ["floor", "drop", "rate"])
+
+    rows = savings.groupBy(entity).agg(sums.alias("totals"))
+    rows = rows.withColumn("c", F.arrow_udf(fit, "floor double, drop double, rate double")("totals"))
+    points = F.arrays_zip(F.array(*map(F.lit, ts)).alias("threshold"), F.col("totals").alias("total"))
+    return (rows.select(entity, F.inline(points), "c.*")
+            .select(entity, "threshold", "total", (F.col("floor") + F.col("drop") * F.exp(-F.col("rate") * F.col("threshold"))).alias("fitted"),
+                    "floor", "drop", "rate"))
+
+
 def persistent_savings(history: DataFrame, minimum: float = 0.0, min_months: int = 3) -> DataFrame:
     """Runs of consecutive months in which a practice could save on a code.
 

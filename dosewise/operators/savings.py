@@ -27,6 +27,7 @@ from ..functions.codes import EXCLUDED_CODE_PATTERNS, GENERIC, generic_code
 from ..functions.dates import DEFAULT_MONTH
 from ..functions.prices import ratio, unit_price
 from ..session import materialize
+from .catalogue import Catalogue, coded_products
 from .filters import exclude_codes, restrict_entity, standard_practice_rows
 from .merge import merged_month
 from .ranking import exact_percentiles
@@ -211,6 +212,27 @@ def savings_by_product(src: SavingsSources, month=DEFAULT_MONTH, cost_field: str
     return rollup(per_practice, ["month"]).select("bnf_code", *ROLLUP_COLUMNS)
 
 
+def uncoded_equivalents(src: SavingsSources, cat: Catalogue, month=DEFAULT_MONTH, cost_field: str = "net_cost") -> DataFrame:
+    """What comparing prices would save on products that the dictionary groups but the codes don't.
+
+    Full-length codes without a generic code are grouped by their generic product (the smallest, if several share a
+    code) instead. Products with at least two such codes in the month get the usual benchmark and floored savings.
+    """
+    products = (coded_products(cat).where(F.col("bnf_code").isNotNull()).groupBy("bnf_code").agg(F.min("vpid").alias("vpid")))
+    rows = (priced_rows(src, month, cost_field).where(F.col(GENERIC).isNull() & (F.length(F.rtrim("bnf_code")) == 15))
+            .join(products, "bnf_code").withColumn(GENERIC, F.col("vpid")))
+    totals = materialize(code_totals(rows), "uncoded-totals")
+    several = totals.groupBy(GENERIC).agg(F.count_distinct("bnf_code").alias("code_count")).where("code_count >= 2")
+    groups = totals.join(several, GENERIC, "left_semi").groupBy("month", "practice", "pct", GENERIC).agg(
+        F.count("bnf_code").alias("brand_count"), F.lit(None).cast("string").alias("category"),
+        *[F.sum(c).alias(c) for c in ("cost", "quantity", "price_sum", "price_count")])
+    products = rollup(savings_from_groups(groups, practice_mean_benchmark(groups)), ["month"])
+    names = cat.vmp.select("vpid", F.col("nm").alias("name"))
+    return (products.withColumnRenamed("bnf_code", "vpid").join(several.withColumnRenamed(GENERIC, "vpid"), "vpid")
+            .join(names, "vpid", "left").select("vpid", "name", "code_count", "lowest_decile", "quantity", "possible_savings")
+            .orderBy(F.desc("possible_savings"), "vpid"))
+
+
 def savings_at_level(src: SavingsSources, level: str, month=DEFAULT_MONTH,
                      cost_field: str = "net_cost", model: str = "practice") -> DataFrame:
     """Savings at 'practice', 'ccg' or 'product' level, with practice and pct
