@@ -31,6 +31,7 @@ from dosewise.session import materialize
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 SEED = 42
+MOST_FILTER_BITS = 28
 _LOW_BITS = np.uint64(0x0101010101010101)
 
 
@@ -174,26 +175,53 @@ def _components(marked: DataFrame, max_bits: int) -> DataFrame:
     return materialize(named.join(lowest, "root").select("fp", "component_id"), "components")
 
 
+def _slots(keys: DataFrame, rows: int) -> np.ndarray:
+    """A bit for the hash ``key`` of every row of ``keys``, in a table of at least sixteen times as many bits.
+
+    The table stops growing at 2^MOST_FILTER_BITS bits. Then more rows share a bit, but none is missed.
+    """
+    bits = min(MOST_FILTER_BITS, max(10, (16 * rows).bit_length()))
+    slot = F.col("key").bitwiseAND(F.lit((1 << bits) - 1))
+    words = (keys.select(F.shiftright(slot, 6).alias("word"), F.expr("shiftleft(1L, int(key & 63L))").alias("bit"))
+             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
+    table = np.zeros(1 << bits - 6, np.int64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return table
+
+
 def keep_one_of_each_group(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                            shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents without near duplicates: of each group, the one with the smallest id stays, once.
 
     Columns are kept as they are. A row is known by its id and its text's checksum, so rows that share an id, or
-    have none, are told apart; rows without an id come last in their group. Only the rows that leave are joined back.
+    have none, are told apart; rows without an id come last in their group.
+
+    Groups are settled on ids and checksums alone. A filter of the rows to look at again then parts the documents: most
+    stay where they are read, and only the others are shuffled to be compared with the list of leaving rows.
     """
+    spark = documents.sparkSession
+
     def row(id_value: Column, text: Column) -> Column:
         return F.struct(id_value.isNull().alias("unnamed"), id_value.alias("id"), F.md5(text).alias("checksum"))
 
     marked = materialize(documents.select(row(F.col(id_column), F.col(text_column)).alias("id"),
                                           fingerprints(shingle)(F.col(text_column)).fp.alias("fp")), "fingerprints")
-    leaving = (marked.join(_components(marked, max_bits), "fp").groupBy("id")
-               .agg(F.max(F.col("id") == F.col("component_id")).alias("stays"), F.count("*").alias("n_rows"))
-               .where("NOT stays OR n_rows > 1").select("id", "stays"))
-    leaving = materialize(leaving, "leaving-documents")
-    whole = documents.select(F.struct("*").alias("document"))
-    same_row = row(F.col(f"document.{id_column}"), F.col(f"document.{text_column}")) == F.col("id")
-    once = whole.join(leaving, same_row, "left_anti").select("document.*")
-    repeated = leaving.where("stays")
-    if repeated.isEmpty():
-        return once
-    return once.union(whole.join(repeated, same_row).dropDuplicates(["id"]).select("document.*"))
+    leaving = materialize(marked.join(_components(marked, max_bits), "fp").groupBy("id")
+                          .agg(F.max(F.col("id") == F.col("component_id")).alias("stays"), F.count("*").alias("n_rows"))
+                          .where("NOT stays OR n_rows > 1").select("id", "stays"), "leaving-documents")
+    n_rows = leaving.count()
+    if not n_rows:
+        return documents
+    table = spark.sparkContext.broadcast(_slots(leaving.select(F.xxhash64("id").alias("key")), n_rows))
+
+    def listed(keys: pa.Array) -> pa.Array:
+        slots = keys.to_numpy() & (64 * len(table.value) - 1)
+        return pa.array((table.value[slots >> 6] >> (slots & 63) & 1).astype(bool))
+
+    known = documents.select(F.struct("*").alias("document")).withColumn(
+        "id", row(F.col(f"document.{id_column}"), F.col(f"document.{text_column}")))
+    known = known.withColumn("listed", F.arrow_udf(listed, "boolean")(F.xxhash64("id")))
+    looked_at = known.where("listed").join(leaving, "id", "left")
+    once = looked_at.where("stays IS NULL").select("document")
+    repeated = looked_at.where("stays").dropDuplicates(["id"]).select("document")
+    return known.where("NOT listed").select("document").union(once).union(repeated).select("document.*")
