@@ -4,8 +4,8 @@ Everything that touches documents is a column expression.
 
 * Fixed rules find e-mail addresses, network addresses, payment cards and phone
   numbers. Their spans always count.
-* Two generous generators propose further spans, which may overlap: long mixed
-  tokens and long digit groups. Boosted trees score each by its format and by the
+* Two generous generators propose further spans, which may overlap: what a credential
+  word sets and long mixed tokens; long digit groups. Boosted trees score each by its format and by the
   words before it; spans above the calibrated threshold are added as ``secret`` and
   ``number``. Where two of them overlap, the token is kept.
 
@@ -33,26 +33,39 @@ _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 BASE_PATTERNS = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}+",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    # A run of fewer than 16 digits can't be a card, so only longer ones are taken up, from their first digit on.
+    "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){15,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 NEEDS = {"email": "@", "ip": ".", "phone": "+"}
+CREDENTIAL = "(?:password|passwd|pwd|secret|token|key|auth)"
 EXTRA_PATTERNS = {
-    "secret": r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{12,}+",
+    # Whatever a credential word sets, and long tokens with a digit anywhere.
+    "secret": rf"(?<=[=:\x20\x22])(?<=(?i:{CREDENTIAL})[\x20\x22]{{0,2}}[=:][\x20\x22]{{0,2}})[!-~&&[^\x22,;]]{{4,}}+"
+              r"|(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{12,}+",
     "number": r"(?<![0-9])[0-9](?:[\x20()./-]{0,2}[0-9]){6,}+",
 }
 
 
+CHUNK = 256
+
+
 def _matches(text: str, pattern: str) -> str:
-    """SQL: all matches as structs of start, end, the match and what stands before it."""
+    """SQL: all matches as structs of start, end, the match and what stands before it.
+
+    Appending to an array copies it. So matches are placed in chunks, and only whole chunks are appended to the rest,
+    which keeps the time close to linear in their number. ``transform`` over one element gives a value a name.
+    """
     pattern = pattern.replace("\\", "\\\\").replace("'", "\\'")
     span = "struct<start: int, end: int, hit: string, context: string>"
-    return f"""aggregate(arrays_zip(split({text}, '{pattern}', -1), regexp_extract_all({text}, '{pattern}', 0)),
-        named_struct('at', 0, 'spans', cast(array() as array<{span}>)),
+    chunk = f"""aggregate(slice(found, {CHUNK} * k + 1, {CHUNK}), named_struct('at', all.at, 'spans', cast(array() as array<{span}>)),
         (s, x) -> if(x['1'] is null, s, named_struct('at', s.at + length(x['0']) + length(x['1']), 'spans',
             concat(s.spans, array(named_struct('start', s.at + length(x['0']), 'end', s.at + length(x['0']) + length(x['1']),
-                'hit', x['1'], 'context', lower(right(x['0'], {CONTEXT}))))))),
-        s -> s.spans)"""
+                'hit', x['1'], 'context', lower(right(x['0'], {CONTEXT}))))))))"""
+    return f"""transform(array(arrays_zip(split({text}, '{pattern}', -1), regexp_extract_all({text}, '{pattern}', 0))), found ->
+        aggregate(sequence(0, (size(found) - 1) div {CHUNK}), named_struct('at', 0, 'chunks', cast(array() as array<array<{span}>>)),
+            (all, k) -> transform(array({chunk}), c -> named_struct('at', c.at, 'chunks', concat(all.chunks, array(c.spans))))[0],
+            all -> flatten(all.chunks)))[0]"""
 
 
 _DIGITS = "regexp_replace(x.hit, '[^0-9]', '')"
@@ -73,7 +86,7 @@ FEATURES = [
     "length(regexp_replace(x.hit, '[^a-z]', '')) / length(x.hit)",
     "length(regexp_replace(x.hit, '[A-Za-z0-9]', '')) / length(x.hit)",
     "size(array_distinct(split(x.hit, ''))) / length(x.hit)",
-    "int(x.context rlike '(?:password|passwd|pwd|secret|token|key|auth)[^a-z]*$')",
+    f"int(x.context rlike '{CREDENTIAL}[^a-z]*$')",
     "int(x.context rlike '(?:phone|tel|mobile|call|fax|ssn|passport|account|iban)[^a-z]*$')",
     "int(x.context rlike '(?:version|order|page|build|isbn|year|no|id)[^a-z]*$')",
     "int(x.context rlike '[=:\"][ ]?\"?$')",
@@ -157,6 +170,10 @@ def snippets(count: int = 3000, seed: int = 3) -> list[tuple[str, str, int]]:
         (lambda: rng.choice(["password=", "token = \"", "secret: ", "api_key=", "pwd: "]), lambda: draw("0123456789abcdef", 12, 40), 1),
         (lambda: rng.choice(["", "key ", "the "]), lambda: draw(capitals, 4, 4) + draw(capitals + digits, 14, 18) + "7", 1),
         (lambda: rng.choice(["auth=", "token: ", "key = "]), lambda: draw(lower + capitals + digits + "_-", 20, 44) + "4", 1),
+        (lambda: rng.choice(["password=", "password: ", "token = ", "secret: ", "pwd=", "auth: "]),
+         lambda: draw(lower, 4, 9) + rng.choice([draw(digits, 1, 4), draw(lower, 4, 14), "!" + draw(digits, 1, 3)]), 1),
+        (lambda: rng.choice(["the ", "key ", "a secret ", "password and ", "token of "]), lambda: draw(lower, 12, 18) + draw(digits, 1, 1), 0),
+        (lambda: rng.choice(["key: ", "the key: ", "secret: ", "token: "]), lambda: draw(lower, 4, 6), 0),
         (lambda: rng.choice(["phone ", "tel. ", "call ", "mobile: "]), phone, 1),
         (lambda: rng.choice(["ssn ", "passport ", "account "]), lambda: f"{draw(digits, 3, 3)}-{draw(digits, 2, 2)}-{draw(digits, 4, 4)}", 1),
         (lambda: rng.choice(["version ", "build ", "id ", "and "]), lambda: f"{draw(lower, 5, 9)}-{draw(lower, 4, 8)}-{draw(digits, 1, 3)}", 0),
@@ -186,7 +203,7 @@ def find_personal_data(documents: DataFrame, model: BoostedTrees, id_column: str
     rows = rows.withColumn("_digits", F.col("_text").rlike("[0-9]"))
     found = {}
     for kind, pattern in (BASE_PATTERNS | EXTRA_PATTERNS).items():
-        needs = "_digits" if kind not in NEEDS else f"contains(_text, '{NEEDS[kind]}')" + " AND _digits" * (kind != "email")
+        needs = "true" if kind == "secret" else "_digits" if kind not in NEEDS else f"contains(_text, '{NEEDS[kind]}')" + " AND _digits" * (kind != "email")
         found[kind] = F.expr(f"if({needs}, {_matches('_text', pattern)}, array())")
     rows = rows.select(id_column, *[column.alias(kind) for kind, column in found.items()])
     values = ", ".join(f"double({feature})" for feature in FEATURES)

@@ -55,6 +55,22 @@ def test_trees_add_secrets_and_leave_plain_numbers(spark, model):
     assert spans == {0: [token], 1: ["ab12cd34ef56ab78cd"], 2: [], 3: [], 4: ["202-555-0143"]}
 
 
+def test_what_a_credential_word_sets_is_proposed(spark, model):
+    """Made-up credentials without digits or of few characters, and plain prose about passwords."""
+    texts = ["password=hunter2 x", "my password: correcthorsebattery", "token = abcdefghijklmnop", 'PWD="s3cr!et#9", next', "a token of gratitude",
+             "the password and the key were lost"]
+    found = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), model)
+    spans = {r.doc_id: [x.hit for x in r.secret] for r in found.collect()}
+    assert spans == {0: ["hunter2"], 1: ["correcthorsebattery"], 2: ["abcdefghijklmnop"], 3: ["s3cr!et#9"], 4: [], 5: []}
+
+
+def test_text_with_very_many_matches(spark, model):
+    text = "a@b.c 1.2.3.4 777 " * 20_000
+    row = find_personal_data(spark.createDataFrame([(1, text)], "doc_id int, text string"), model).collect()[0]
+    assert [(x.start, x.end) for x in row.email] == [(18 * i, 18 * i + 5) for i in range(20_000)]
+    assert [(x.start, x.end) for x in row.ip] == [(18 * i + 6, 18 * i + 13) for i in range(20_000)]
+
+
 def test_sql_form_of_the_trees_gives_their_margins(spark):
     rng = np.random.default_rng(2)
     x = rng.random((300, 3))
