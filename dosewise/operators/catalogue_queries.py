@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from . import catalogue as c
@@ -160,28 +160,34 @@ def mapped_code_count(cat: Catalogue) -> DataFrame:
     return c.apply_crosswalk(cat).agg(F.count_distinct("bnf_code").alias("mapped_codes"))
 
 
-def product_flags_from_table(product_table: DataFrame, vmpp: DataFrame) -> DataFrame:
-    """Per code of a generic product: pack count and four flags, from a built
-    product table. Broken bulk is set on brands, so it is ORed over the brands
-    of each generic product."""
-    generics = product_table.where((F.col("product_type") == 1) & F.col("bnf_code").isNotNull())
-    pack_counts = vmpp.groupBy(F.col("vpid").alias("dmdid")).agg(F.count(F.lit(1)).alias("_packs"))
-    brand_bb = (product_table.where(F.col("product_type") != 1)
-                .groupBy(F.col("vpid").alias("dmdid")).agg(F.bool_or("flag_broken_bulk").alias("_bb")))
-    rows = (generics.select("dmdid", "bnf_code", "flag_imported", "flag_non_bioequivalence",
-                            "flag_special_containers")
-            .join(pack_counts, "dmdid", "left").join(brand_bb, "dmdid", "left"))
-    return rows.groupBy("bnf_code").agg(
-        F.coalesce(F.max("_packs"), F.lit(0)).cast("long").alias("num_pack_sizes"),
-        F.bool_or("flag_imported").alias("flag_imported"),
-        F.coalesce(F.bool_or("_bb"), F.lit(False)).alias("flag_broken_bulk"),
-        F.bool_or("flag_non_bioequivalence").alias("flag_non_bioequivalence"),
-        F.bool_or("flag_special_containers").alias("flag_special_containers"))
+def product_flags_by_code(cat: Catalogue) -> DataFrame:
+    """Per code of a generic product: pack count and four product flags, one row per code.
 
+    Only what these flags need is derived, not the whole product table: supplier packs and supplier products are reduced
+    to one row per generic first. Broken bulk is set on brands, so any valid brand of the generic counts.
+    """
+    packs = cat.ampp.groupBy("apid").agg(
+        F.bool_or(F.coalesce(F.col("reimb_info.bb") == 1, F.lit(False))).alias("bulk"),
+        F.bool_or(F.coalesce(F.col("reimb_info.spec_contcd") == 1, F.lit(False))).alias("special"))
+    brands = c.valid_brands(cat).select(F.col("dmdid").alias("apid"), F.lit(True).alias("brand")).distinct()
+    code = F.col("avail_restrictcd")
+    supplied = (cat.amp.join(packs, "apid", "left").join(brands, "apid", "left").groupBy(F.col("vpid").alias("dmdid")).agg(
+        F.bool_or(F.col("bulk") & F.col("brand")).alias("bulk"), F.bool_or("special").alias("special"),
+        F.bool_or(code == 1).alias("available"), F.min(F.when((code != 1) & (code != 9), code)).alias("restriction")))
+    sizes = cat.vmpp.groupBy(F.col("vpid").alias("dmdid")).agg(F.count("*").alias("sizes"))
+    rows = (c.valid_generics(cat).select("dmdid", "pres_statcd")
+            .join(c.crosswalk_codes(cat.crosswalk).where(F.col("bnf_code").isNotNull()), "dmdid")
+            .join(supplied, "dmdid", "left").join(sizes, "dmdid", "left"))
+
+    def any_of(flag) -> Column:
+        return F.coalesce(F.bool_or(flag), F.lit(False))
 
-def product_flags_by_code(cat: Catalogue) -> DataFrame:
-    """Per code of a generic product: pack count and four product flags, one row per code."""
-    return product_flags_from_table(c.build_product_table(cat), cat.vmpp)
+    return rows.groupBy("bnf_code").agg(
+        F.coalesce(F.max("sizes"), F.lit(0)).cast("long").alias("num_pack_sizes"),
+        any_of(~F.coalesce("available", F.lit(False)) & (F.col("restriction") == 4)).alias("flag_imported"),
+        any_of("bulk").alias("flag_broken_bulk"),
+        any_of((F.col("pres_statcd") == 6) & F.col("sizes").isNotNull()).alias("flag_non_bioequivalence"),
+        any_of("special").alias("flag_special_containers"))
 
 
 def off_tariff_products(cat: Catalogue) -> DataFrame:
