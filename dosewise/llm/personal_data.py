@@ -203,7 +203,7 @@ def find_personal_data(documents: DataFrame, model: BoostedTrees, id_column: str
     rows = rows.withColumn("_digits", F.col("_text").rlike("[0-9]"))
     found = {}
     for kind, pattern in (BASE_PATTERNS | EXTRA_PATTERNS).items():
-        needs = "true" if kind == "secret" else "_digits" if kind not in NEEDS else f"contains(_text, '{NEEDS[kind]}')" + " AND _digits" * (kind != "email")
+        needs = "_digits OR contains(_text, '=') OR contains(_text, ':')" if kind == "secret" else "_digits" if kind not in NEEDS else f"contains(_text, '{NEEDS[kind]}')" + " AND _digits" * (kind != "email")
         found[kind] = F.expr(f"if({needs}, {_matches('_text', pattern)}, array())")
     rows = rows.select(id_column, *[column.alias(kind) for kind, column in found.items()])
     values = ", ".join(f"double({feature})" for feature in FEATURES)
