@@ -551,3 +551,9 @@ def report_savings_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = materialize(rows, "monthly-report")
     report.export_months(stored, new_work_dir(spark, "monthly-reports"))
     return stored.orderBy("month", F.desc("possible_savings"), "pct", "bnf_code")
+
+
+def tariff_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each month's median prices lie outside the tariff snapshot."""
+    t = load_tables(spark, tables_dir)
+    return distributions.tariff_check(t.prescribing, t.tariff, t.vmpp)

@@ -99,6 +99,7 @@ CHAINS = {
     "savings_coverage": _ALL_MONTHS + ("savings_coverage",),
     "off_tariff_overcharging": _ALL_MONTHS + ("month_benchmarks", "products_tail", "off_tariff_overcharging"),
     "uncoded_equivalents": _ALL_MONTHS + ("products_tail", "uncoded_equivalents"),
+    "tariff_check": ("tariff_check",),
     "spend_change_drivers": ("spend_change_drivers",),
 }
 
