@@ -80,6 +80,35 @@ def test_reload_replaces_a_whole_file(spark, scratch):
     assert (rows(), rejected()) == (1, 0)
 
 
+def test_ingest_parses_each_line_once(spark, scratch, monkeypatch):
+    """Made-up lines, one of them broken: the filter on parsed fields must not repeat the parsing."""
+    plans = []
+
+    def stored(rows, *where):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        add_rows(rows, *where)
+
+    add_rows = prescribing.add_rows
+    monkeypatch.setattr(prescribing, "add_rows", stored)
+    _write(os.path.join(scratch, "a.csv"), GOOD + BAD[:1])
+    table, quarantine = os.path.join(scratch, "facts"), os.path.join(scratch, "quarantine")
+    prescribing.ingest_prescribing_files(spark, [os.path.join(scratch, "a.csv")], table, quarantine)
+    assert [plan.count("from_csv") for plan in plans] == [1]
+    assert prescribing.read_fact_table(spark, table).count() == len(GOOD)
+    assert prescribing.read_quarantine(spark, table, quarantine).count() == 1
+
+
+def test_month_formats(spark, scratch):
+    """Made-up months: every format gives its day, and what no format fits is rejected."""
+    months = {"2016-09-01": dt.date(2016, 9, 1), "2016-09-01 00:00:00": dt.date(2016, 9, 1), "2016-09-30 23:59:59": dt.date(2016, 9, 30),
+              "2016-09-01T00:00:00": dt.date(2016, 9, 1), "2016-09-01T00:00:00.000": dt.date(2016, 9, 1),
+              "2016-02-30": None, "2016-02-30 00:00:00": None, "2016-9-1": None, "2016-09-01 00:00": None, "": None}
+    path = os.path.join(scratch, "a.csv")
+    _write(path, [f",AAA,P{i},0101010A0AAAAAA,x,1,1.0,1.0,1,{month}" for i, month in enumerate(months)])
+    found = {int(r.practice[1:]): r.month for r in prescribing.parse_prescribing_lines(spark, [path]).collect()}
+    assert [found[i] for i in range(len(months))] == list(months.values())
+
+
 def test_pack_size_is_where_frequency_drops(spark):
     """Made-up quantities: packs of 30 of which most are double, packs of 9000, and single units."""
     from dosewise.operators.packs import infer_pack_size
