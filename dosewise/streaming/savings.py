@@ -23,19 +23,18 @@ def _refresh(facts_path: str, savings_path: str, practices: DataFrame, substitut
              tariff: DataFrame, cost_field: str, model: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
         cols = [F.to_date("month").alias("month") if c == "month" else F.col(c)
                 for c in schemas.PRESCRIBING_COLUMNS]
         rows = batch.select(*cols).where(F.col("month").isNotNull())
-        (rows.write.mode("overwrite").partitionBy("month")
-         .parquet(f"{facts_path}/batch_id={batch_id}"))
-        months = [r.month for r in rows.select("month").distinct().collect()]
+        stored_batch = f"{facts_path}/batch_id={batch_id}"
+        rows.write.mode("overwrite").partitionBy("month").parquet(stored_batch)
+        # The month is in the stored folders' names, so no row is read again for it.
+        months = [r.month for r in spark.read.schema("month date").parquet(stored_batch).distinct().collect()]
         stored = spark.read.parquet(facts_path).select(*schemas.PRESCRIBING_COLUMNS)
         affected = stored.where(month_in(stored, months))
         src = SavingsSources(affected, practices, substitutions, tariff)
         savings = monthly_practice_savings(src, None, cost_field, model).select(*HISTORY_COLUMNS)
         write_month_partitions(savings, savings_path)
-        batch.unpersist()
     return write
 
 

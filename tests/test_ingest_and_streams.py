@@ -200,3 +200,20 @@ def test_stream_savings_equals_history(spark, scratch, stream_source):
     assert {r[0] for r in got} == {dt.date(2016, 8, 1), dt.date(2016, 7, 1)}
     saving_a = [r for r in got if r[1] == "C88087" and r[3] == "040702040AAAMAM"][0][-1]
     assert saving_a == pytest.approx(810.0)
+
+
+def test_stream_savings_keeps_no_batch_in_memory(spark, scratch, monkeypatch):
+    """A batch can be far larger than memory, so it's stored and not kept."""
+    folder = os.path.join(scratch, "arriving")
+    _write_blocks(spark, folder, _stream_rows(), 0)
+    stream = ingest.read_prescribing_stream(spark, _source_glob(folder))
+    kept = []
+    monkeypatch.setattr(type(stream), "persist", lambda frame, *level: kept.append(frame) or frame)
+    practices = spark.createDataFrame([("Y02566", "p1", 4, "A")], "code string, name string, setting int, ccg_id string")
+    subs = spark.createDataFrame([], "row_id long, source_code string, code_to_merge string, "
+                                     "really_equivalent string, formulation string, alternative_formulation string")
+    tariff = spark.createDataFrame([], "bnf_code string, category string, vppid long, price_pence long")
+    paths = [os.path.join(scratch, name) for name in ("facts", "savings", "ckpt")]
+    savings.start_month_savings(stream, *paths, practices, subs, tariff).awaitTermination()
+    assert not kept
+    assert {r.month for r in savings.read_month_savings(spark, paths[1]).collect()} == {dt.date(2016, 8, 1), dt.date(2016, 7, 1)}
