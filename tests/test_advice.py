@@ -12,6 +12,7 @@ from dosewise.operators import coverage, opportunities, switches
 from dosewise.operators.catalogue import catalogue_from
 from dosewise.operators.savings import SavingsSources, first_entity, savings_for_entity
 from dosewise.plans.report import savings_report
+from dosewise.session import materialize
 from dosewise.sources.tables import load_tables
 
 from .fixtures import FACT_SCHEMA, savings_sources
@@ -111,6 +112,15 @@ def test_monthly_report_equals_the_report_of_each_month(spark, sf_small):
             assert a == (pytest.approx(b) if isinstance(b, float) else b), column
 
 
+def test_monthly_report_is_not_sorted_before_it_is_stored(spark, sf_small, monkeypatch):
+    """A sort works out its whole input twice, and the stored rows are sorted when they are read."""
+    plans = []
+    monkeypatch.setattr(jobs, "materialize", lambda rows, name: plans.append(
+        rows._jdf.queryExecution().optimizedPlan().toString()) or materialize(rows, name))
+    jobs.report_savings_by_month(spark, sf_small)
+    assert len(plans) == 1 and "Sort [" not in plans[0]
+
+
 def test_default_entity_comes_from_the_data(spark):
     src = _sources(spark, [("ZZ1", "P1", A, 10, 10, 9), ("QQ1", "P2", A, 30, 10, 9), ("AA1", "P9", A, 1, 1, 9), ("AA2", "P1", OTHER, 5, 0, 9)])
     assert first_entity(src, "2016-09-01") == "QQ1" and first_entity(src, "2012-01-01") is None
