@@ -20,35 +20,60 @@ stay neighbours in text order; null ids come first; an empty table gives no bloc
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
+from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 END_ID = 1
 BLOCK_IDS = 1 << 20
-MOST_KNOWN_WORDS = 400_000
+MOST_KNOWN_PIECES = 800_000
+SLICE_BYTES = 4_000_000
 BLOCK_SCHEMA = ("shard int, block int, shard_start long, first_symbol long, rules binary, expansions binary, symbols binary, "
                 "doc_ids array<long>, lengths array<long>")
 
 
+SPACE, LETTER, DIGIT, SIGN, WHOLE = range(5)
+#: The split of words under which letters, single digits and other signs are encoded on their own.
+RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
 class WordEncoder:
-    """Encodes texts word by word and remembers the ids of words already seen.
+    """Encodes texts piece by piece and remembers the ids of pieces already seen.
 
     The tokenizer must treat white space as a border, so that a text's ids are those of
-    its words in turn. Memory is bounded: a full store of words is emptied.
+    its words in turn. If it also lower-cases and splits words by ``RUNS``, words of ASCII
+    and Western European letters, digits and signs are cut further, which leaves far fewer
+    different pieces. Words with anything else (apostrophes, other scripts, joined marks,
+    what may be an added token) stay whole. Memory is bounded: a full store is emptied.
     """
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.vocabulary = self.tokenizer.get_vocab_size()
+        byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.as_bytes = {code: byte_level.pre_tokenize_str(chr(code))[0][0] for code in range(0xC0, 0x100)}
+        with open(tokenizer_file, encoding="utf-8") as file:
+            rules = json.load(file)
+        self.kinds, self.lower = np.full(256, WHOLE, np.uint8), np.arange(256, dtype=np.uint8)
+        self.cuts = _splits_by_runs(rules)
+        if self.cuts:
+            self.kinds[33:127], self.kinds[48:58], self.kinds[0xC3] = SIGN, DIGIT, LETTER
+            self.kinds[65:91] = self.kinds[97:123] = LETTER
+            self.lower[65:91] += 32
+            self.kinds[[ord("'"), *(token["content"].encode()[0] for token in rules["added_tokens"])]] = WHOLE
+        self.kinds[list(b" \t\n\r\x0b\x0c")], self.lower[list(b" \t\n\r\x0b\x0c")] = SPACE, ord(" ")
         self.clear()
 
     def clear(self):
@@ -56,30 +81,83 @@ class WordEncoder:
         self.flat, self.starts, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """The ids of each text. Words new to all of them are encoded together."""
-        split = [(text or "").encode("utf-8", "surrogatepass").split() for text in texts]
-        if len(self.places) > MOST_KNOWN_WORDS:
+        """The ids of each text. Pieces new to all of them are encoded together."""
+        encoded = [(text or "").encode("utf-8", "surrogatepass") for text in texts]
+        if not encoded:
+            return []
+        starts, kinds, data = self._pieces(np.frombuffer(b"\n".join([*encoded, b""]), np.uint8))
+        offsets = pa.py_buffer(np.append(starts, len(data)))
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, offsets, pa.py_buffer(data)]).dictionary_encode()
+        which, names = pieces.indices.to_numpy(), pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        kind_of = np.zeros(len(names), np.uint8)
+        kind_of[which] = kinds
+        if len(self.places) > MOST_KNOWN_PIECES:
             self.clear()
-        new = set().union(*split) - self.places.keys()
+        new = [(name, kind) for name, kind in zip(names, kind_of.tolist()) if name not in self.places]
         if new:
-            self.learn(list(new))
-        return [self._join(words) for words in split]
-
-    def _join(self, words: list[bytes]) -> np.ndarray:
-        at = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+            self.learn(new)
+        at = np.fromiter(map(self.places.__getitem__, names), np.int64, len(names))[which]
         lengths = self.lengths[at]
         ends = np.cumsum(lengths)
-        return self.flat[np.repeat(self.starts[at] - ends + lengths, lengths) + np.arange(lengths.sum())]
-
-    def learn(self, words: list[bytes]):
-        ids = [e.ids for e in self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        ids = self.flat[np.repeat(self.starts[at] - ends + lengths, lengths) + np.arange(ends[-1])]
+        text_ends = np.cumsum([len(text) + 1 for text in encoded]) - 1
+        return np.split(ids, np.append(0, ends)[np.searchsorted(starts, text_ends)][:-1])
+
+    def _pieces(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where the pieces of UTF-8 bytes start, their kinds, and the bytes in lower case where pieces are cut."""
+        kinds, lower = self.kinds[data], self.lower[data]
+        if self.cuts:
+            second = np.flatnonzero(data[:-1] == 0xC3) + 1  # U+00C0 to U+00FF: letters but for two signs
+            second = second[(data[second] != 0x97) & (data[second] != 0xB7)]
+            kinds[second] = LETTER
+            lower[second[data[second] <= 0x9E]] += 32
+            if (kinds == WHOLE).any():
+                word = np.cumsum(np.diff(kinds == SPACE, prepend=False))
+                whole = np.zeros(word[-1] + 1, bool)
+                whole[word[kinds == WHOLE]] = True
+                whole = whole[word]
+                kinds[whole], lower[whole] = WHOLE, data[whole]
+        starts = np.flatnonzero(np.append(True, (kinds[1:] != kinds[:-1]) | (kinds[1:] == DIGIT)))
+        return starts, kinds[starts], lower
+
+    def learn(self, pieces: list[tuple[bytes, int]]):
+        words = [name for name, kind in pieces if kind == WHOLE]
+        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
+        whole, model = dict(zip(words, found)), self.tokenizer.model
+        ids, ends = [], [0]
+        for name, kind in pieces:
+            if kind == WHOLE:
+                ids += whole[name].ids
+            elif kind != SPACE:
+                ids += [token.id for token in model.tokenize(name.decode().translate(self.as_bytes))]
+            ends.append(len(ids))
+        lengths = np.diff(ends)
         starts = len(self.flat) + np.cumsum(lengths) - lengths
-        self.places.update(zip(words, range(len(self.places), len(self.places) + len(words))))
-        self.flat = np.concatenate([self.flat, np.array([i for part in ids for i in part], np.uint32)])
+        self.places.update(zip((name for name, _ in pieces), range(len(self.places), len(self.places) + len(pieces))))
+        self.flat = np.concatenate([self.flat, np.array(ids, np.uint32)])
         self.starts, self.lengths = np.concatenate([self.starts, starts]), np.concatenate([self.lengths, lengths])
 
 
+def _splits_by_runs(rules: dict) -> bool:
+    """Whether a tokenizer file lower-cases texts and splits them by ``RUNS`` before a byte-level pair encoding."""
+    normalizers = (rules["normalizer"] or {}).get("normalizers", [])
+    splits = (rules["pre_tokenizer"] or {}).get("pretokenizers", [])
+    return ([n["type"] for n in normalizers] == ["NFC", "Replace", "Lowercase"] and normalizers[1]["pattern"] == {"Regex": "\\s+"}
+            and normalizers[1]["content"] == " " and [p["type"] for p in splits] == ["Split", "ByteLevel"]
+            and splits[0]["pattern"] == {"Regex": RUNS} and (splits[0]["behavior"], splits[0]["invert"]) == ("Removed", True)
+            and not splits[1]["add_prefix_space"] and not splits[1]["use_regex"] and rules["model"]["type"] == "BPE")
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str, changed: int) -> WordEncoder:
+    """Kept for later tasks of the same Python worker, with the pieces it knows."""
+    return WordEncoder(tokenizer_file)
+
+
+def _short_hash(pairs: np.ndarray) -> np.ndarray:
+    return pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)
+
+
 def compress(ids: np.ndarray, first_symbol: int, least_gain: float = 0.01) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Replaces frequent neighbouring symbols until a round shortens the sequence by less than ``least_gain``.
 
@@ -94,15 +172,21 @@ def compress(ids: np.ndarray, first_symbol: int, least_gain: float = 0.01) -> tu
         chosen = pairs[counts >= max(8, counts.max() // 8)]
         if not len(chosen):
             break
-        which = np.minimum(np.searchsorted(chosen, neighbours), len(chosen) - 1)
-        at = np.flatnonzero(chosen[which] == neighbours)
+        # A small table of hashes leaves out most positions before the exact search.
+        likely = np.zeros(1 << 20, bool)
+        likely[_short_hash(chosen)] = True
+        at = np.flatnonzero(likely[_short_hash(neighbours)])
+        which = np.minimum(np.searchsorted(chosen, neighbours[at]), len(chosen) - 1)
+        exact = chosen[which] == neighbours[at]
+        at, which = at[exact], which[exact]
         # Of overlapping pairs, every second one in a run of neighbours is replaced.
         fresh = np.concatenate(([True], np.diff(at) > 1))
         run_start = np.maximum.accumulate(np.where(fresh, np.arange(len(at)), 0))
-        at = at[(np.arange(len(at)) - run_start) % 2 == 0]
+        second = (np.arange(len(at)) - run_start) % 2 == 0
+        at, which = at[second], which[second]
         parts = np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], 1)
         known = np.concatenate([np.ones(first_symbol, np.int64), expansions])
-        sequence[at] = which[at].astype(np.uint64) + np.uint64(first_symbol + len(expansions))
+        sequence[at] = which.astype(np.uint64) + np.uint64(first_symbol + len(expansions))
         expansions = np.concatenate([expansions, known[parts.astype(np.int64)].sum(1)])
         rules.append(parts.astype(np.uint32))
         before = len(sequence)
@@ -141,12 +225,20 @@ def decode_range(block: dict, start: int, end: int) -> np.ndarray:
     return ids[skip:skip + end - start]
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of a batch, each slice with about ``SLICE_BYTES`` of text or a single row."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
+    starts = np.flatnonzero(np.diff(sizes // SLICE_BYTES, prepend=-1))
+    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(batch)]):
+        yield batch.slice(start, end - start)
+
+
 def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, id_column: str = "doc_id",
                       text_column: str = "text", end_id: int = END_ID, block_ids: int = BLOCK_IDS) -> None:
     """Encodes ``documents`` into a new token table at ``path``."""
 
     def write(batches):
-        encoder = WordEncoder(tokenizer_file)
+        encoder = _encoder(tokenizer_file, os.stat(tokenizer_file).st_mtime_ns)
         shard, number, before, held, names, size = TaskContext.get().partitionId(), 0, 0, [], [], 0
 
         def block():
@@ -159,8 +251,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, id_c
                                               names=[f.split()[0] for f in BLOCK_SCHEMA.split(", ")])
 
         for batch in batches:
-            for start in range(0, len(batch), 200):
-                part = batch.slice(start, 200)
+            for part in _slices(batch):
                 for name, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist())):
                     held.append(np.append(ids, np.uint32(end_id)))
                     names.append(name)

@@ -1,5 +1,6 @@
 """Token files give back exactly what the tokenizer gives for whole texts."""
 
+import json
 import os
 import random
 import zlib
@@ -8,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from dosewise.llm.token_files import compress, decode_range, expand, read_token_files, write_token_files
+from dosewise.llm.token_files import WordEncoder, compress, decode_range, expand, read_token_files, write_token_files
 
 
 def test_compress_and_expand_are_exact():
@@ -50,6 +51,30 @@ def test_files_hold_whole_texts(spark, tokenizer_file, scratch):
         start += row.n_tokens
 
 
+@pytest.mark.parametrize("lower_case", [True, False])
+def test_pieces_give_the_ids_of_whole_texts(tokenizer_file, scratch, lower_case):
+    """Made-up texts of letters, signs and borders in any order, also for a tokenizer that keeps capitals."""
+    if not lower_case:
+        with open(tokenizer_file, encoding="utf-8") as file:
+            rules = json.load(file)
+        rules["normalizer"] = None
+        tokenizer_file = f"{scratch}/capitals.json"
+        with open(tokenizer_file, "w", encoding="utf-8") as file:
+            json.dump(rules, file)
+    rng, plain, encoder = random.Random(5), Tokenizer.from_file(tokenizer_file), WordEncoder(tokenizer_file)
+    signs = [*"aAbZ09 '\t\n!?.,<|>_-sSéÉßÞÿ×÷İſµªΣς中½😀\x00\x1c\x7f\x85\xa0\u0301", "'s", "'LL", "<|endoftext|>", "<|EndOfText|>"]
+    texts = ["".join(rng.choices(signs if i % 2 else signs[:28], k=rng.randrange(40))) for i in range(4000)]
+    for start in range(0, len(texts), 700):
+        part = texts[start:start + 700]
+        assert [ids.tolist() for ids in encoder.encode(part)] == [plain.encode(text, add_special_tokens=False).ids for text in part]
+
+
+def test_words_share_their_pieces(tokenizer_file):
+    encoder = WordEncoder(tokenizer_file)
+    encoder.encode(["Word word, (WORD) word. 12 21", "été ÉTÉ, 2112"])
+    assert set(encoder.places) == {b" ", b"word", b",", b"(", b")", b".", b"1", b"2", "été".encode()}
+
+
 def test_empty_table(spark, tokenizer_file, scratch):
     write_token_files(spark.createDataFrame([], "doc_id long, text string"), scratch + "/t", tokenizer_file)
     assert read_token_files(spark, scratch + "/t").count() == 0
