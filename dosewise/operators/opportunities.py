@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import fits
+from ..session import materialize
 from .ranking import POS, SIZE, ordered_positions
 
 DEFAULT_THRESHOLDS = tuple(float(t) for t in range(10, 1011, 100))
@@ -201,7 +202,8 @@ def persistent_savings(history: DataFrame, minimum: float = 0.0, min_months: int
     runs = islands.groupBy("practice", "pct", "bnf_code", "_run").agg(
         F.min("month").alias("first_month"), F.max("month").alias("last_month"),
         F.count(F.lit(1)).alias("months"), F.sum("possible_savings").alias("possible_savings"))
-    return (runs.where(F.col("months") >= min_months).drop("_run")
+    # Stored, since sorting reads its input twice.
+    return (materialize(runs.where(F.col("months") >= min_months).drop("_run"), "savings-runs")
             .orderBy(F.desc("months"), F.desc("possible_savings"), "practice", "pct", "bnf_code",
                      "first_month"))
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from dosewise import jobs
 from dosewise.operators.savings import SavingsSources, savings_by_practice
-from dosewise.plans.history import read_savings_history, write_savings_history
+from dosewise.plans.history import fact_months, read_savings_history, write_savings_history
 from dosewise.sources.tables import load_tables
+from dosewise.sources.versions import recorded_parts
 
 
 def test_history_month_equals_single_month(spark, sf_medium, scratch):
@@ -25,6 +26,15 @@ def test_history_month_equals_single_month(spark, sf_medium, scratch):
         assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, single.collect()))
 
 
+def test_all_months_are_computed_from_one_reading_of_the_facts(spark, sf_small, scratch):
+    t = load_tables(spark, sf_small)
+    src = SavingsSources(t.prescribing, t.practices, t.substitutions, t.tariff)
+    write_savings_history(src, f"{scratch}/history")
+    records = recorded_parts(spark, f"{scratch}/history").collect()
+    assert len(records) == len(fact_months(t.prescribing)) > 12
+    assert len({r.version for r in records}) == 1
+
+
 def test_merged_month_rewrite_keeps_other_months(spark, sf_small, scratch):
     from dosewise.plans.history import read_merged_months, write_merged_month
 
