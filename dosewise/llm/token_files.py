@@ -25,6 +25,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -63,7 +64,9 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.vocabulary = self.tokenizer.get_vocab_size()
         byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.as_bytes = {code: byte_level.pre_tokenize_str(chr(code))[0][0] for code in range(0xC0, 0x100)}
+        # The character that stands for each byte in the vocabulary, as far as cut pieces have them.
+        self.signs = np.arange(256, dtype="<u2")
+        self.signs[0x80:0xC0] = [ord(byte_level.pre_tokenize_str(chr(code))[0][0][1]) for code in range(0xC0, 0x100)]
         with open(tokenizer_file, encoding="utf-8") as file:
             rules = json.load(file)
         self.kinds, self.lower = np.full(256, WHOLE, np.uint8), np.arange(256, dtype=np.uint8)
@@ -85,26 +88,31 @@ class WordEncoder:
         encoded = [(text or "").encode("utf-8", "surrogatepass") for text in texts]
         if not encoded:
             return []
-        starts, kinds, data = self._pieces(np.frombuffer(b"\n".join([*encoded, b""]), np.uint8))
+        text_ends = np.cumsum([len(text) + 1 for text in encoded]) - 1
+        starts, kinds, data = self._pieces(np.frombuffer(b"\n".join([*encoded, b""]), np.uint8), text_ends)
         offsets = pa.py_buffer(np.append(starts, len(data)))
         pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, offsets, pa.py_buffer(data)]).dictionary_encode()
         which, names = pieces.indices.to_numpy(), pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        kind_of = np.zeros(len(names), np.uint8)
-        kind_of[which] = kinds
         if len(self.places) > MOST_KNOWN_PIECES:
             self.clear()
-        new = [(name, kind) for name, kind in zip(names, kind_of.tolist()) if name not in self.places]
-        if new:
-            self.learn(new)
-        at = np.fromiter(map(self.places.__getitem__, names), np.int64, len(names))[which]
+        places = np.fromiter(map(self.places.get, names, repeat(-1)), np.int64, len(names))
+        new = np.flatnonzero(places < 0)
+        if len(new):
+            kind_of = np.zeros(len(names), np.uint8)
+            kind_of[which] = kinds
+            places[new] = len(self.places) + np.arange(len(new))
+            self.learn([names[i] for i in new.tolist()], kind_of[new].tolist())
+        at = places[which]
         lengths = self.lengths[at]
         ends = np.cumsum(lengths)
         ids = self.flat[np.repeat(self.starts[at] - ends + lengths, lengths) + np.arange(ends[-1])]
-        text_ends = np.cumsum([len(text) + 1 for text in encoded]) - 1
-        return np.split(ids, np.append(0, ends)[np.searchsorted(starts, text_ends)][:-1])
+        return np.split(ids, ends[kinds == SPACE][:-1])
+
+    def _pieces(self, data: np.ndarray, text_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where the pieces of UTF-8 bytes start, their kinds, and the bytes, in lower case where pieces are cut.
 
-    def _pieces(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Where the pieces of UTF-8 bytes start, their kinds, and the bytes in lower case where pieces are cut."""
+        Of the white space, only one space at each text's end is left.
+        """
         kinds, lower = self.kinds[data], self.lower[data]
         if self.cuts:
             second = np.flatnonzero(data[:-1] == 0xC3) + 1  # U+00C0 to U+00FF: letters but for two signs
@@ -117,23 +125,28 @@ class WordEncoder:
                 whole[word[kinds == WHOLE]] = True
                 whole = whole[word]
                 kinds[whole], lower[whole] = WHOLE, data[whole]
-        starts = np.flatnonzero(np.append(True, (kinds[1:] != kinds[:-1]) | (kinds[1:] == DIGIT)))
-        return starts, kinds[starts], lower
-
-    def learn(self, pieces: list[tuple[bytes, int]]):
-        words = [name for name, kind in pieces if kind == WHOLE]
+        borders = np.append(True, (kinds[1:] != kinds[:-1]) | (kinds[1:] == DIGIT))
+        left = kinds != SPACE
+        borders[text_ends] = left[text_ends] = True
+        starts = np.flatnonzero(borders[left])
+        return starts, kinds[left][starts], lower[left]
+
+    def learn(self, names: list[bytes], kinds: list[int]):
+        words = [name for name, kind in zip(names, kinds) if kind == WHOLE]
         found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-        whole, model = dict(zip(words, found)), self.tokenizer.model
+        whole, tokenize = dict(zip(words, found)), self.tokenizer.model.tokenize
+        cut = b"\n".join(name for name, kind in zip(names, kinds) if kind not in (SPACE, WHOLE))
+        cut = iter(self.signs[np.frombuffer(cut, np.uint8)].tobytes().decode("utf-16-le").split("\n"))
         ids, ends = [], [0]
-        for name, kind in pieces:
+        for name, kind in zip(names, kinds):
             if kind == WHOLE:
                 ids += whole[name].ids
             elif kind != SPACE:
-                ids += [token.id for token in model.tokenize(name.decode().translate(self.as_bytes))]
+                ids += [token.id for token in tokenize(next(cut))]
             ends.append(len(ids))
         lengths = np.diff(ends)
         starts = len(self.flat) + np.cumsum(lengths) - lengths
-        self.places.update(zip((name for name, _ in pieces), range(len(self.places), len(self.places) + len(pieces))))
+        self.places.update(zip(names, range(len(self.places), len(self.places) + len(names))))
         self.flat = np.concatenate([self.flat, np.array(ids, np.uint32)])
         self.starts, self.lengths = np.concatenate([self.starts, starts]), np.concatenate([self.lengths, lengths])
 
@@ -154,10 +167,6 @@ def _encoder(tokenizer_file: str, changed: int) -> WordEncoder:
     return WordEncoder(tokenizer_file)
 
 
-def _short_hash(pairs: np.ndarray) -> np.ndarray:
-    return pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)
-
-
 def compress(ids: np.ndarray, first_symbol: int, least_gain: float = 0.01) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Replaces frequent neighbouring symbols until a round shortens the sequence by less than ``least_gain``.
 
@@ -168,17 +177,22 @@ def compress(ids: np.ndarray, first_symbol: int, least_gain: float = 0.01) -> tu
     rules, expansions = [np.zeros((0, 2), np.uint32)], np.zeros(0, np.int64)
     while len(sequence) > 2:
         neighbours = sequence[:-1] << np.uint64(32) | sequence[1:]
-        pairs, counts = np.unique(neighbours, return_counts=True)
-        chosen = pairs[counts >= max(8, counts.max() // 8)]
-        if not len(chosen):
+        # Counts by short hashes are never below those of their pairs, so they leave out most positions before the exact count.
+        hashes = (neighbours * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(46)).view(np.int64)
+        sizes = np.bincount(hashes, minlength=1 << 18)
+        most = np.unique(neighbours[hashes == sizes.argmax()], return_counts=True)[1].max()
+        at = np.flatnonzero((sizes >= max(8, most // 8))[hashes])
+        found = pa.array(neighbours[at]).dictionary_encode()
+        pairs, which = found.dictionary.to_numpy(), found.indices.to_numpy()
+        counts = np.bincount(which, minlength=1)
+        frequent = np.flatnonzero(counts >= max(8, counts.max() // 8))
+        if not len(frequent):
             break
-        # A small table of hashes leaves out most positions before the exact search.
-        likely = np.zeros(1 << 20, bool)
-        likely[_short_hash(chosen)] = True
-        at = np.flatnonzero(likely[_short_hash(neighbours)])
-        which = np.minimum(np.searchsorted(chosen, neighbours[at]), len(chosen) - 1)
-        exact = chosen[which] == neighbours[at]
-        at, which = at[exact], which[exact]
+        frequent = frequent[np.argsort(pairs[frequent])]
+        chosen, rank = pairs[frequent], np.full(len(counts), -1)
+        rank[frequent] = np.arange(len(frequent))
+        which = rank[which]
+        at, which = at[which >= 0], which[which >= 0]
         # Of overlapping pairs, every second one in a run of neighbours is replaced.
         fresh = np.concatenate(([True], np.diff(at) > 1))
         run_start = np.maximum.accumulate(np.where(fresh, np.arange(len(at)), 0))
@@ -190,7 +204,9 @@ def compress(ids: np.ndarray, first_symbol: int, least_gain: float = 0.01) -> tu
         expansions = np.concatenate([expansions, known[parts.astype(np.int64)].sum(1)])
         rules.append(parts.astype(np.uint32))
         before = len(sequence)
-        sequence = np.delete(sequence, at + 1)
+        left = np.ones(before, bool)
+        left[at + 1] = False
+        sequence = sequence[left]
         if before - len(sequence) < least_gain * before:
             break
     return np.concatenate(rules), expansions.astype(np.uint32), sequence.astype(np.uint32)

@@ -26,6 +26,17 @@ def test_compress_and_expand_are_exact():
     assert len(compress(np.tile([1, 2, 3, 4], 5000).astype(np.uint32), 60)[2]) < 2000
 
 
+def test_rare_pairs_are_not_sorted(monkeypatch):
+    """Among ids with hardly a repeated pair, only positions that may hold the frequent one are counted exactly."""
+    ids = np.random.default_rng(2).integers(0, 40_000, 100_000).astype(np.uint32)
+    ids[::10], ids[1::10] = 50_000, 50_001
+    sorted_sizes, unique = [], np.unique
+    monkeypatch.setattr(np, "unique", lambda values, **options: sorted_sizes.append(len(values)) or unique(values, **options))
+    rules, _, left = compress(ids, 60_000)
+    assert [50_000, 50_001] in rules.tolist() and np.array_equal(expand(left, rules, 60_000), ids)
+    assert max(sorted_sizes, default=0) < len(ids) // 5
+
+
 @pytest.fixture(scope="module")
 def tokenizer_file():
     folder = os.environ.get("TOKENIZER_DIR")
