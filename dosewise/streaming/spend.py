@@ -39,5 +39,10 @@ def start_monthly_spend(stream: DataFrame, table_path: str, checkpoint_dir: str,
 
 def read_monthly_spend(spark: SparkSession, table_path: str) -> DataFrame:
     values = [c for c in SPEND_COLUMNS if c not in KEYS]
-    latest = spark.read.parquet(table_path).groupBy(*KEYS).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
+    stored = spark.read.parquet(table_path)
+    # A table read in more parts than a shuffle has is also grouped in as many, so that no task's share grows with the table.
+    parts = stored.rdd.getNumPartitions()
+    if parts > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        stored = stored.repartition(parts, *KEYS)
+    latest = stored.groupBy(*KEYS).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
     return latest.select(*KEYS, *[F.col(f"v.{c}") for c in values])

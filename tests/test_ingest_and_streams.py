@@ -175,6 +175,26 @@ def test_stream_spend_equals_batch(spark, scratch, stream_source):
     assert got == expected
 
 
+def test_large_spend_table_is_grouped_in_more_tasks(spark, scratch):
+    """A stored table of more parts than a shuffle has is grouped in as many, with each key's latest totals."""
+    rows = [(dt.date(2018, 1, 1), "P1", f"B{i}", 1, i, 1.0, 1.0, 1) for i in range(40)]
+    stored = spark.createDataFrame(rows, "month date, pct string, bnf_code string, row_count long, items long, net_cost double, "
+                                         "actual_cost double, quantity long")
+    for batch in range(2):
+        stored.withColumn("items", F.col("items") + batch).repartition(4).write.parquet(f"{scratch}/batch_id={batch}")
+    settings = {"spark.sql.shuffle.partitions": "2", "spark.sql.files.maxPartitionBytes": "1000"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        found = spend.read_monthly_spend(spark, scratch)
+        assert found.rdd.getNumPartitions() > 2
+        assert sorted(row["items"] for row in found.collect()) == list(range(1, 41))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def test_stream_savings_equals_history(spark, scratch, stream_source):
     folder, rows = stream_source
     practices = spark.createDataFrame([("Y02566", "p1", 4, "A"), ("C88087", "p2", 4, "A")],
