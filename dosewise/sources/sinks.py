@@ -11,6 +11,16 @@ def export_csv(df: DataFrame, path: str) -> str:
     return path
 
 
+def in_even_parts(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows in parts of bounded size, whatever files they came in.
+
+    Storing rows by month sorts each part in one task. Without this, a task's memory
+    would follow the size of the files. ``keys`` should have many values, none of them
+    very frequent.
+    """
+    return rows.hint("rebalance", *keys)
+
+
 def write_month_partitions(df: DataFrame, path: str, partition_col: str = "month") -> str:
     """Write rows partitioned by month, replacing only the months present in ``df``.
 

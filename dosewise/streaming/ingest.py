@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
+from ..sources.sinks import in_even_parts
 
 
 def read_prescribing_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -38,7 +39,7 @@ def start_ingest(stream: DataFrame, table_path: str, quarantine_path: str, check
     cols = [F.to_date("month").alias("month") if c == "month" else F.col(c) for c in schemas.PRESCRIBING_COLUMNS]
     valid = checked.where(F.col("reason").isNull()).select(*cols)
     bad = checked.where(F.col("reason").isNotNull()).select(*schemas.PRESCRIBING_COLUMNS, "reason")
-    q1 = (valid.writeStream.format("parquet").option("path", table_path)
+    q1 = (in_even_parts(valid, "practice", "bnf_code").writeStream.format("parquet").option("path", table_path)
           .option("checkpointLocation", f"{checkpoint_dir}/facts").partitionBy("month")
           .outputMode("append").trigger(**trigger).start())
     q2 = (bad.writeStream.format("parquet").option("path", quarantine_path)

@@ -16,7 +16,7 @@ from .. import schemas
 from ..functions.dates import month_in
 from ..operators.savings import SavingsSources, monthly_practice_savings
 from ..plans.history import HISTORY_COLUMNS
-from ..sources.sinks import write_month_partitions
+from ..sources.sinks import in_even_parts, write_month_partitions
 
 
 def _refresh(facts_path: str, savings_path: str, practices: DataFrame, substitutions: DataFrame,
@@ -27,7 +27,7 @@ def _refresh(facts_path: str, savings_path: str, practices: DataFrame, substitut
                 for c in schemas.PRESCRIBING_COLUMNS]
         rows = batch.select(*cols).where(F.col("month").isNotNull())
         stored_batch = f"{facts_path}/batch_id={batch_id}"
-        rows.write.mode("overwrite").partitionBy("month").parquet(stored_batch)
+        in_even_parts(rows, "practice", "bnf_code").write.mode("overwrite").partitionBy("month").parquet(stored_batch)
         # The month is in the stored folders' names, so no row is read again for it.
         months = [r.month for r in spark.read.schema("month date").parquet(stored_batch).distinct().collect()]
         stored = spark.read.parquet(facts_path).select(*schemas.PRESCRIBING_COLUMNS)

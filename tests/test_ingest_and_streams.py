@@ -161,6 +161,37 @@ def test_stream_ingest_restart(spark, scratch, stream_source):
     assert facts.where(F.col("month") == dt.date(2016, 7, 1)).count() == 1
 
 
+@pytest.mark.parametrize("job", ["ingest", "savings"])
+def test_one_large_arriving_file_is_stored_by_several_tasks(spark, scratch, job):
+    """A month that arrives in one file isn't sorted whole in one task."""
+    source, table, ckpt = (os.path.join(scratch, n) for n in ("arriving", "facts", "ckpt"))
+    rows = spark.range(20000).selectExpr(
+        "'' AS area", "'A' AS pct", "concat('P', id % 100) AS practice", "concat('0407020', id) AS bnf_code", "'Drug' AS bnf_name",
+        "1L AS items", "1.0D AS net_cost", "1.0D AS actual_cost", "id AS quantity", "timestamp '2016-08-01' AS month")
+    rows.coalesce(1).write.parquet(source)
+    settings = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key in settings:
+            spark.conf.set(key, "20k")
+        if job == "ingest":
+            ingest.run_ingest(spark, source, table, os.path.join(scratch, "quarantine"), ckpt)
+        else:
+            practices = spark.createDataFrame([("P1", "p1", 4, "A")], "code string, name string, setting int, ccg_id string")
+            subs = spark.createDataFrame([], "row_id long, source_code string, code_to_merge string, "
+                                             "really_equivalent string, formulation string, alternative_formulation string")
+            tariff = spark.createDataFrame([], "bnf_code string, category string, vppid long, price_pence long")
+            savings.start_month_savings(ingest.read_prescribing_stream(spark, source), table, os.path.join(scratch, "savings"),
+                                        ckpt, practices, subs, tariff).awaitTermination()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    stored = spark.read.parquet(table)
+    largest = stored.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+    assert largest <= 5000
+    assert sorted(r.quantity for r in stored.select("quantity").collect()) == list(range(20000))
+
+
 def test_stream_spend_equals_batch(spark, scratch, stream_source):
     folder, rows = stream_source
     table, ckpt = os.path.join(scratch, "spend"), os.path.join(scratch, "ckpt")
